@@ -1,0 +1,123 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each statement reads the raw tables registered as views under their own names
+(``wiki_records``, ``movie_catalog``, ``ratings``) and is used by the tests to
+check the Spark job of the same name.  Jobs whose rules need regex lookahead or
+Spark's variant semantics have no statement here; they are checked against
+hand-derived cases instead.
+"""
+
+from __future__ import annotations
+
+CATALOG_ADULT_OUT_OF_DOMAIN = """
+SELECT id, adult, title FROM movie_catalog
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+CATALOG_ADULT_VALUE_COUNTS = """
+SELECT adult, count(*)::BIGINT AS rows FROM movie_catalog
+WHERE adult IS NOT NULL GROUP BY adult
+"""
+
+CATALOG_VIDEO_VALUE_COUNTS = """
+SELECT video, count(*)::BIGINT AS rows FROM movie_catalog
+WHERE adult = 'False' AND video IS NOT NULL GROUP BY video
+"""
+
+RATINGS_NULL_PROFILE = """
+SELECT 'userId' AS column_name, count(userId)::BIGINT AS non_null_count, (count(*) - count(userId))::BIGINT AS null_count FROM ratings
+UNION ALL SELECT 'movieId', count(movieId)::BIGINT, (count(*) - count(movieId))::BIGINT FROM ratings
+UNION ALL SELECT 'rating', count(rating)::BIGINT, (count(*) - count(rating))::BIGINT FROM ratings
+UNION ALL SELECT 'timestamp', count("timestamp")::BIGINT, (count(*) - count("timestamp"))::BIGINT FROM ratings
+"""
+
+RATINGS_REPEATED_ROWS = """
+SELECT userId, movieId, rating, "timestamp", count(*)::BIGINT AS copies
+FROM ratings GROUP BY ALL HAVING count(*) > 1
+"""
+
+RATING_COUNTS_BY_MOVIE_VALUE = """
+SELECT movieId, rating, count(*)::BIGINT AS n FROM ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId, rating
+"""
+
+RATING_DESCRIBE = """
+SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS std,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM ratings WHERE rating IS NOT NULL
+"""
+
+RATINGS_TYPED = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) :: TIMESTAMP AS rated_at FROM ratings
+"""
+
+RATINGS_UNKNOWN_MOVIES = """
+SELECT r.movieId, count(*)::BIGINT AS rows FROM ratings r
+WHERE r.movieId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM movie_catalog c WHERE c.id = CAST(r.movieId AS VARCHAR))
+GROUP BY r.movieId
+"""
+
+WIKI_RECORDS_HEAD = "SELECT record_no, body FROM wiki_records ORDER BY record_no LIMIT 5"
+WIKI_RECORDS_TAIL = "SELECT record_no, body FROM wiki_records ORDER BY record_no DESC LIMIT 5"
+WIKI_RECORDS_SLICE = "SELECT record_no, body FROM wiki_records ORDER BY record_no LIMIT 5 OFFSET 3600"
+
+_FILM = """(json_exists(body, '$."Director"') OR json_exists(body, '$."Directed by"'))
+  AND json_exists(body, '$."imdb_link"') AND NOT json_exists(body, '$."No. of episodes"')"""
+
+WIKI_FILM_FILTER = f"SELECT record_no FROM wiki_records WHERE {_FILM}"
+
+_IMDB_ID = """CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+  THEN nullif(regexp_extract(json_extract_string(body, '$."imdb_link"'), 'tt[0-9]{7}'), '') END"""
+
+WIKI_IMDB_ID_EXTRACT = f"SELECT record_no, {_IMDB_ID} AS imdb_id FROM wiki_records WHERE {_FILM}"
+
+WIKI_DEDUPE_IMDB = f"""
+SELECT imdb_id, min(record_no) AS record_no, count(*)::BIGINT AS n_records
+FROM (SELECT record_no, {_IMDB_ID} AS imdb_id FROM wiki_records WHERE {_FILM})
+GROUP BY imdb_id
+"""
+
+WIKI_STAGE_ROW_COUNTS = f"""
+SELECT 'raw' AS stage, count(*)::BIGINT AS records FROM wiki_records
+UNION ALL SELECT 'films', count(*)::BIGINT FROM wiki_records WHERE {_FILM}
+UNION ALL SELECT 'deduplicated', count(DISTINCT coalesce(imdb_id, '<null>'))::BIGINT
+  FROM (SELECT {_IMDB_ID} AS imdb_id FROM wiki_records WHERE {_FILM})
+"""
+
+_KIND = """CASE json_type(value)
+  WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+WIKI_KEY_TYPE_CENSUS = f"""
+SELECT key, {_KIND} AS kind, count(*)::BIGINT AS records
+FROM wiki_records, json_each(body) GROUP BY ALL
+"""
+
+WIKI_NULL_PROFILE = """
+SELECT key, count(*) FILTER (WHERE json_type(value) <> 'NULL')::BIGINT AS non_null_count,
+       ((SELECT count(*) FROM wiki_records) - count(*) FILTER (WHERE json_type(value) <> 'NULL'))::BIGINT AS null_count
+FROM wiki_records, json_each(body) GROUP BY key
+"""
+
+REFERENCE_SQL = {
+    "catalog_adult_out_of_domain": CATALOG_ADULT_OUT_OF_DOMAIN,
+    "catalog_adult_value_counts": CATALOG_ADULT_VALUE_COUNTS,
+    "catalog_video_value_counts": CATALOG_VIDEO_VALUE_COUNTS,
+    "ratings_null_profile": RATINGS_NULL_PROFILE,
+    "ratings_repeated_rows": RATINGS_REPEATED_ROWS,
+    "rating_counts_by_movie_value": RATING_COUNTS_BY_MOVIE_VALUE,
+    "rating_describe": RATING_DESCRIBE,
+    "ratings_typed": RATINGS_TYPED,
+    "ratings_unknown_movies": RATINGS_UNKNOWN_MOVIES,
+    "wiki_records_head": WIKI_RECORDS_HEAD,
+    "wiki_records_tail": WIKI_RECORDS_TAIL,
+    "wiki_records_slice": WIKI_RECORDS_SLICE,
+    "wiki_film_filter": WIKI_FILM_FILTER,
+    "wiki_imdb_id_extract": WIKI_IMDB_ID_EXTRACT,
+    "wiki_dedupe_imdb": WIKI_DEDUPE_IMDB,
+    "wiki_stage_row_counts": WIKI_STAGE_ROW_COUNTS,
+    "wiki_key_type_census": WIKI_KEY_TYPE_CENSUS,
+    "wiki_null_profile": WIKI_NULL_PROFILE,
+}
