@@ -123,3 +123,22 @@ def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return per_id.filter(F.col("copies") >= 2)
+
+
+# Reference SQL in the DuckDB dialect over the raw tables registered as views
+# under their own names; the tests compare the jobs above with it.
+
+ADULT_OUT_OF_DOMAIN_SQL = """
+SELECT id, adult, title FROM movie_catalog
+WHERE adult IS NULL OR adult NOT IN ('True', 'False')
+"""
+
+ADULT_VALUE_COUNTS_SQL = """
+SELECT adult, count(*)::BIGINT AS rows FROM movie_catalog
+WHERE adult IS NOT NULL GROUP BY adult
+"""
+
+VIDEO_VALUE_COUNTS_SQL = """
+SELECT video, count(*)::BIGINT AS rows FROM movie_catalog
+WHERE adult = 'False' AND video IS NOT NULL GROUP BY video
+"""

@@ -124,3 +124,42 @@ def ratings_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.latest_counts(spark, target, ["movieId", "rating"]).select(
         "movieId", "rating", F.col("n").cast("bigint")
     )
+
+
+# Reference SQL in the DuckDB dialect over the raw tables registered as views
+# under their own names; the tests compare the jobs above with it.
+
+NULL_PROFILE_SQL = """
+SELECT 'userId' AS column_name, count(userId)::BIGINT AS non_null_count, (count(*) - count(userId))::BIGINT AS null_count FROM ratings
+UNION ALL SELECT 'movieId', count(movieId)::BIGINT, (count(*) - count(movieId))::BIGINT FROM ratings
+UNION ALL SELECT 'rating', count(rating)::BIGINT, (count(*) - count(rating))::BIGINT FROM ratings
+UNION ALL SELECT 'timestamp', count("timestamp")::BIGINT, (count(*) - count("timestamp"))::BIGINT FROM ratings
+"""
+
+REPEATED_ROWS_SQL = """
+SELECT userId, movieId, rating, "timestamp", count(*)::BIGINT AS copies
+FROM ratings GROUP BY ALL HAVING count(*) > 1
+"""
+
+COUNTS_BY_MOVIE_VALUE_SQL = """
+SELECT movieId, rating, count(*)::BIGINT AS n FROM ratings
+WHERE movieId IS NOT NULL AND rating IS NOT NULL GROUP BY movieId, rating
+"""
+
+DESCRIBE_SQL = """
+SELECT count(rating)::BIGINT AS count, avg(rating) AS mean, stddev_samp(rating) AS std,
+       min(rating) AS min, quantile_cont(rating, 0.25) AS q25, quantile_cont(rating, 0.5) AS q50,
+       quantile_cont(rating, 0.75) AS q75, max(rating) AS max
+FROM ratings WHERE rating IS NOT NULL
+"""
+
+TYPED_SQL = """
+SELECT userId, movieId, rating, make_timestamp("timestamp" * 1000000) :: TIMESTAMP AS rated_at FROM ratings
+"""
+
+UNKNOWN_MOVIES_SQL = """
+SELECT r.movieId, count(*)::BIGINT AS rows FROM ratings r
+WHERE r.movieId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM movie_catalog c WHERE c.id = CAST(r.movieId AS VARCHAR))
+GROUP BY r.movieId
+"""

@@ -382,3 +382,49 @@ def wiki_movies_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     path = store_path(spark, data_dir, "wiki_movies_clean")
     write_replace(clean, Target.files(path))
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
+
+
+# Reference SQL in the DuckDB dialect over the raw tables registered as views
+# under their own names; the tests compare the jobs above with it.
+
+HEAD_SQL = "SELECT record_no, body FROM wiki_records ORDER BY record_no LIMIT 5"
+TAIL_SQL = "SELECT record_no, body FROM wiki_records ORDER BY record_no DESC LIMIT 5"
+SLICE_SQL = "SELECT record_no, body FROM wiki_records ORDER BY record_no LIMIT 5 OFFSET 3600"
+
+_FILM_SQL = """(json_exists(body, '$."Director"') OR json_exists(body, '$."Directed by"'))
+  AND json_exists(body, '$."imdb_link"') AND NOT json_exists(body, '$."No. of episodes"')"""
+
+_IMDB_ID_SQL = """CASE WHEN json_type(body, '$."imdb_link"') = 'VARCHAR'
+  THEN nullif(regexp_extract(json_extract_string(body, '$."imdb_link"'), 'tt[0-9]{7}'), '') END"""
+
+FILM_FILTER_SQL = f"SELECT record_no FROM wiki_records WHERE {_FILM_SQL}"
+
+IMDB_ID_EXTRACT_SQL = f"SELECT record_no, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_SQL}"
+
+DEDUPE_IMDB_SQL = f"""
+SELECT imdb_id, min(record_no) AS record_no, count(*)::BIGINT AS n_records
+FROM (SELECT record_no, {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_SQL})
+GROUP BY imdb_id
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT 'raw' AS stage, count(*)::BIGINT AS records FROM wiki_records
+UNION ALL SELECT 'films', count(*)::BIGINT FROM wiki_records WHERE {_FILM_SQL}
+UNION ALL SELECT 'deduplicated', count(DISTINCT coalesce(imdb_id, '<null>'))::BIGINT
+  FROM (SELECT {_IMDB_ID_SQL} AS imdb_id FROM wiki_records WHERE {_FILM_SQL})
+"""
+
+_KIND_SQL = """CASE json_type(value)
+  WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object'
+  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END"""
+
+KEY_TYPE_CENSUS_SQL = f"""
+SELECT key, {_KIND_SQL} AS kind, count(*)::BIGINT AS records
+FROM wiki_records, json_each(body) GROUP BY ALL
+"""
+
+NULL_PROFILE_SQL = """
+SELECT key, count(*) FILTER (WHERE json_type(value) <> 'NULL')::BIGINT AS non_null_count,
+       ((SELECT count(*) FROM wiki_records) - count(*) FILTER (WHERE json_type(value) <> 'NULL'))::BIGINT AS null_count
+FROM wiki_records, json_each(body) GROUP BY key
+"""
