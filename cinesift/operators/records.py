@@ -126,9 +126,14 @@ def normalize_records(
     renames: Sequence[tuple[str, str]],
     rec: str = "rec",
 ) -> DataFrame:
-    """Folds alternate keys, then applies the renames, in one projection."""
-    folded = fold_keys(F.col(rec), fold, into)
-    return df.withColumn(rec, merge_synonyms(folded, renames))
+    """Folds alternate keys, then applies the renames.
+
+    Two projections on purpose: the rename expression reads the record many
+    times, and the planner keeps an expensive fold in its own projection rather
+    than copying it into every read.
+    """
+    folded = df.withColumn(rec, fold_keys(F.col(rec), fold, into))
+    return folded.withColumn(rec, merge_synonyms(F.col(rec), renames))
 
 
 def record_fields(df: DataFrame, order: str = "record_no", rec: str = "rec") -> DataFrame:

@@ -154,20 +154,37 @@ def field_text(rec, key: str):
 
 
 def parse_fields(kept: DataFrame) -> DataFrame:
-    """Typed columns from the kept records; ``rec`` stays for later steps."""
+    """Typed columns from the kept records; ``rec`` stays for later steps.
+
+    Three projections -- texts, then tokens, then values -- so each text and
+    token is computed once per row and read by the parsers as a column.
+    """
     rec = F.col("rec")
-    out = [F.col("record_no"), F.col("imdb_id")]
-    out += [V.string_value(rec[k]).alias(c) for c, k in TEXT_FIELDS.items()]
+    texts = kept.select(
+        "record_no", "imdb_id", "rec",
+        *[V.string_value(rec[k]).alias(c) for c, k in TEXT_FIELDS.items()],
+        P.money_text(field_text(rec, "Box office")).alias("_box_office"),
+        P.money_text(field_text(rec, "Budget"), citations=True).alias("_budget"),
+        field_text(rec, "Release date").alias("_release"),
+        F.when(V.has_value(rec["Running time"]), F.coalesce(field_text(rec, "Running time"), F.lit(""))
+               ).alias("_running"),
+    )
+    tokens = texts.select(
+        "*",
+        P.extract_money(F.col("_box_office")).alias("_box_office_token"),
+        P.extract_money(F.col("_budget")).alias("_budget_token"),
+        P.extract_date(F.col("_release")).alias("_release_token"),
+    )
+    out = [F.col("record_no"), F.col("imdb_id"), *[F.col(c) for c in TEXT_FIELDS]]
     out += [
-        P.parse_money_text(field_text(rec, "Box office")).alias("box_office"),
-        P.parse_money_text(field_text(rec, "Budget"), citations=True).alias("budget"),
-        P.parse_mixed_date(field_text(rec, "Release date")).alias("release_date"),
-        F.when(V.has_value(rec["Running time"]), P.parse_duration(
-            F.coalesce(field_text(rec, "Running time"), F.lit("")))).alias("running_time"),
+        P.parse_money(F.col("_box_office_token")).alias("box_office"),
+        P.parse_money(F.col("_budget_token")).alias("budget"),
+        P.parse_date_token(F.col("_release_token")).alias("release_date"),
+        P.parse_duration(F.col("_running")).alias("running_time"),
     ]
     out += [V.string_array(rec[k]).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
     out += [V.string_array(rec["Director"]).alias("director"), rec.alias("rec")]
-    return kept.select(*out)
+    return tokens.select(*out)
 
 
 def clean_wiki(
@@ -297,32 +314,29 @@ def wiki_sparse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_density(_kept(spark, data_dir))
 
 
-def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str, expr) -> DataFrame:
-    k = _kept(spark, data_dir)
-    rec = F.col("rec")
-    return k.filter(V.has_value(rec[key])).select("record_no", "imdb_id", expr(field_text(rec, key)).alias(name))
+def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
+    k = _kept(spark, data_dir).filter(V.has_value(F.col("rec")[key]))
+    return parse_fields(k).select("record_no", "imdb_id", name)
 
 
 def wiki_box_office_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office in dollars per kept film record that has one."""
-    return _parsed_field(spark, data_dir, "Box office", "box_office", P.parse_money_text)
+    return _parsed_field(spark, data_dir, "Box office", "box_office")
 
 
 def wiki_budget_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget in dollars per kept film record that has one (citation marks ignored)."""
-    return _parsed_field(spark, data_dir, "Budget", "budget", lambda t: P.parse_money_text(t, citations=True))
+    return _parsed_field(spark, data_dir, "Budget", "budget")
 
 
 def wiki_release_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release date per kept film record that has one."""
-    return _parsed_field(spark, data_dir, "Release date", "release_date", P.parse_mixed_date)
+    return _parsed_field(spark, data_dir, "Release date", "release_date")
 
 
 def wiki_running_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running time in minutes per kept film record that has one (0 when unreadable)."""
-    return _parsed_field(
-        spark, data_dir, "Running time", "running_time", lambda t: P.parse_duration(F.coalesce(t, F.lit("")))
-    )
+    return _parsed_field(spark, data_dir, "Running time", "running_time")
 
 
 def _field_texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
