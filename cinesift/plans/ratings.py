@@ -79,15 +79,19 @@ def ratings_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_unknown_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated movie ids with no catalog line, with their rating rows.
 
-    Ratings are reduced to one row per movie first; only then are they
-    anti-joined with the distinct catalog ids, compared as decimal text.
+    Ratings are reduced to one row per movie first (partial aggregation absorbs
+    the hot movie), and only the per-movie table meets the distinct catalog ids,
+    compared as decimal text.  An outer join with a NULL test is used rather
+    than an anti join, which the optimizer would push below the aggregate and
+    so join every rating row.
     """
     per_movie = (
         _ratings(spark, data_dir).filter(F.col("movieId").isNotNull())
         .groupBy("movieId").agg(F.count(F.lit(1)).alias("rows"))
     )
     ids = read_table(spark, data_dir, "movie_catalog").select(F.col("id").alias("_id")).distinct()
-    return per_movie.join(ids, F.col("movieId").cast("string") == F.col("_id"), "left_anti")
+    joined = per_movie.join(ids, F.col("movieId").cast("string") == F.col("_id"), "left")
+    return joined.filter(F.col("_id").isNull()).select("movieId", "rows")
 
 
 def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

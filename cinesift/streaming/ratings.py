@@ -16,6 +16,8 @@ from cinesift.sources.readers import RATINGS_SCHEMA
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
+    if any(ch in path for ch in "*?[{"):
+        return False
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
