@@ -103,3 +103,27 @@ def group_sizes(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return df.groupBy(*[F.col(quote(k)) for k in keys]).agg(
         F.min(F.col(quote(order))).alias(order), F.count(F.lit(1)).alias("n_records")
     )
+
+
+def sparse_columns(df: DataFrame, max_null_share: float = 0.9) -> list[str]:
+    """Columns whose NULL count is at least ``max_null_share`` of the rows.
+
+    One aggregate computes every column's non-null count; only the counts reach
+    the driver.  An empty table prunes nothing.
+    """
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [F.count(F.col(quote(c))).alias(f"_nn{i}") for i, c in enumerate(df.columns)]
+    counts = df.agg(*aggs).first()
+    rows = counts["_rows"]
+    return [c for i, c in enumerate(df.columns) if rows and not (rows - counts[f"_nn{i}"] < max_null_share * rows)]
+
+
+def prune_sparse_columns(df: DataFrame, max_null_share: float = 0.9, required: Sequence[str] = ()) -> DataFrame:
+    """Keeps a column only if fewer than ``max_null_share`` of its values are NULL.
+
+    Exactly that share is dropped.  Pruning a ``required`` column is an error.
+    """
+    drop = sparse_columns(df, max_null_share)
+    lost = [c for c in required if c in drop]
+    if lost:
+        raise ValueError(f"required columns are at least {max_null_share:.0%} null: {lost}")
+    return df.drop(*drop)

@@ -199,3 +199,19 @@ def pattern_coverage(df: DataFrame, text: Column, patterns: Mapping[str, str], t
     aggs = [F.count(text).alias(total)]
     aggs += [F.count_if(text.rlike(p)).alias(n) for n, p in patterns.items()]
     return df.agg(*aggs)
+
+
+def row_counts(stages: Mapping[str, DataFrame], name: str = "stage", count_name: str = "records") -> DataFrame:
+    """One row per named stage with its row count (one aggregate per stage, unioned)."""
+    parts = [df.agg(F.count(F.lit(1)).alias(count_name)).select(F.lit(s).alias(name), count_name)
+             for s, df in stages.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def schema_profile(df: DataFrame) -> DataFrame:
+    """Column names and Spark types, sorted by name (metadata only, no data read)."""
+    spark = df.sparkSession
+    return spark.createDataFrame(sorted(df.dtypes), "column_name string, data_type string")

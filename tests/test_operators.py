@@ -133,3 +133,18 @@ def test_null_profile_orders(spark):
     assert {r.column_name: (r.null_count, r.non_null_count) for r in p.collect()} == {"a": (1, 1), "b": (2, 0)}
     q = profiling.null_profile(df, null_first=False)
     assert q.columns == ["column_name", "non_null_count", "null_count"]
+
+
+def test_prune_sparse_columns(spark):
+    data = [(i, "x" if i < 2 else None, "y" if i < 1 else None) for i in range(10)]
+    df = spark.createDataFrame(data, "a int, b string, c string")
+    assert cleaning.prune_sparse_columns(df).columns == ["a", "b"]
+    with pytest.raises(ValueError):
+        cleaning.prune_sparse_columns(df, required=["c"])
+
+
+def test_row_counts_and_schema(spark):
+    df = spark.range(10)
+    out = {r.stage: r.records for r in profiling.row_counts({"all": df, "even": df.filter("id % 2 = 0")}).collect()}
+    assert out == {"all": 10, "even": 5}
+    assert [tuple(r) for r in profiling.schema_profile(df).collect()] == [("id", "bigint")]
