@@ -145,6 +145,17 @@ def movies_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*MOVIE_COLUMNS)
 
 
+def movies_video_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconciled pairs (false matches dropped) per catalog video flag, NULL included.
+
+    The flag is not one of the 31 stored columns, so it is counted on the pairs
+    the movies table is built from.
+    """
+    pairs = _pairs(spark, data_dir)
+    kept = cleaning.drop_where(pairs, false_match(pairs))
+    return profiling.value_counts(kept, "video", dropna=False, count_name="rows")
+
+
 def movies_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the movies table holding one value on every row."""
     return profiling.constant_columns(movies_table(spark, data_dir))

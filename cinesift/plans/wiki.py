@@ -398,6 +398,26 @@ def wiki_movies_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
+def wiki_stage_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct keys after each cleaning stage: raw, films, normalized, keyed, kept.
+
+    ``keyed`` adds the derived ``imdb_id`` key to the deduplicated, normalized
+    records; ``kept`` counts the keys that survive the sparse-key rule.
+    """
+    recs = parsed(_raw(spark, data_dir))
+    f = films(recs)
+
+    def keys(df: DataFrame, stage: str) -> DataFrame:
+        distinct = df.select(F.explode(F.map_keys("rec")).alias("key")).distinct()
+        return distinct.agg(F.count(F.lit(1)).alias("keys")).select(F.lit(stage).alias("stage"), "keys")
+
+    density = key_density(deduplicated(normalized(f)))
+    keyed = density.agg(F.count(F.lit(1)).alias("keys")).select(F.lit("keyed").alias("stage"), "keys")
+    kept = density.agg(F.count_if("kept").alias("keys")).select(F.lit("kept").alias("stage"), "keys")
+    out = keys(recs, "raw").unionByName(keys(f, "films")).unionByName(keys(normalized(f), "normalized"))
+    return out.unionByName(keyed).unionByName(kept)
+
+
 # Reference SQL in the DuckDB dialect over the raw tables registered as views
 # under their own names; the tests compare the jobs above with it.
 

@@ -384,3 +384,31 @@ def test_movies_build_and_constant_columns(spark, data_dir):
 def test_movie_etl_run_summary(spark, data_dir):
     out = {r.table_name: r.rows_written for r in run.movie_etl_run(spark, data_dir).collect()}
     assert out == {"movies": len(brute.movies(data_dir)), "ratings": len(brute.load(data_dir, "ratings"))}
+
+
+def test_stage_key_counts(spark, data_dir):
+    recs = brute.dump(data_dir)
+    films = [m for _, m in recs if brute.is_film(m)]
+    normalized = [brute.rename(brute.fold(m)) for m in films]
+    kept = brute.kept(data_dir)
+    keyed = {k for _, _, m in kept for k in m} | {"imdb_id"}
+    n = len(kept)
+
+    def nulls(k):
+        if k == "imdb_id":
+            return sum(1 for _, i, _ in kept if i is None)
+        return sum(1 for _, _, m in kept if m.get(k) is None)
+
+    expected = [
+        ("raw", len({k for _, m in recs for k in m})),
+        ("films", len({k for m in films for k in m})),
+        ("normalized", len({k for m in normalized for k in m})),
+        ("keyed", len(keyed)),
+        ("kept", sum(1 for k in keyed if nulls(k) < 0.9 * n)),
+    ]
+    assert spark_bag(wiki.wiki_stage_key_counts(spark, data_dir)) == bag(expected)
+
+
+def test_movies_video_counts(spark, data_dir):
+    c = Counter(k["video"] for w, k in brute.pairs(data_dir) if not brute.false_match(w, k))
+    assert spark_bag(movies.movies_video_value_counts(spark, data_dir)) == bag(list(c.items()))
