@@ -47,6 +47,33 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One JSON object per line to ``(record_no, body)``; splittable, so large dumps read in parallel.
+
+    ``record_no`` counts non-blank lines from 1, files in path order.  Text
+    files carry no row index, so a line's place is its split's start offset
+    plus its position inside the split; the per-split line counts (one row per
+    split, the listing the driver already plans) give each split its offset.
+    """
+    lines = spark.read.text(path).filter(F.trim(F.col("value")) != "").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.spark_partition_id().alias("_part"),
+        (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("_seq"),
+        F.col("value").alias("body"),
+    )
+    splits = lines.groupBy("_file", "_start", "_part").agg(
+        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    keyed = lines.join(F.broadcast(offsets.select("_file", "_start", "_part", "_first", "_offset")),
+                       ["_file", "_start", "_part"])
+    return keyed.select(
+        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("record_no"), "body"
+    )
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog export: every field as text, quoted multi-line fields allowed.
 

@@ -24,7 +24,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isFile()
 
 
-def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
     """The rating files under ``path`` (a folder, or a single Parquet file) as a stream."""
     reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):

@@ -176,3 +176,24 @@ def test_stream_restarts_store_each_row_once(spark, scratch_dir):
     assert got == sorted(batch1 + batch2, key=order)
     latest = {(r.movieId, r.rating): r.n for r in stream.latest_counts(spark, counts, ["movieId", "rating"]).collect()}
     assert latest == {(10, 4.0): 3}
+
+
+def test_json_lines_positions(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/lines")
+    expected = []
+    n = 0
+    for f in range(3):
+        with open(f"{scratch_dir}/lines/part-{f}.jsonl", "w") as out:
+            for i in range(40 + f):
+                n += 1
+                body = json.dumps({"n": n, "pad": "x" * (i % 7)})
+                out.write(body + "\n")
+                if i % 10 == 0:
+                    out.write("\n")
+                expected.append((n, body))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = readers.read_json_lines(spark, f"{scratch_dir}/lines")
+        assert sorted(tuple(r) for r in got.collect()) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
