@@ -9,6 +9,7 @@ duplicating output; JDBC appends are at-least-once under retries.
 
 from __future__ import annotations
 
+import bisect
 import math
 import time
 from dataclasses import dataclass, field
@@ -98,7 +99,8 @@ def append_in_batches(
     every batch but the last holds exactly ``batch_rows`` rows.  Batches are
     written ``batches_per_job`` at a time (default: the cluster's parallelism),
     each group as one parallel append job that reads only the files its rows
-    live in.  Row counts per batch are measured on the written rows.
+    live in.  Each job counts the rows it wrote and checks them against its
+    batches.
 
     Returns one row per batch: ``batch_no``, ``rows_in_batch``, ``rows_total``
     and ``elapsed_seconds`` since the load began when the batch's job finished.
@@ -106,8 +108,13 @@ def append_in_batches(
     """
     started = time.monotonic()
     source = spark.read.parquet(source_path)
-    files = file_offsets(with_file_position(source)).orderBy("_file").collect()
-    total = sum(r["_rows"] for r in files)
+    files = [
+        (r["_file"], int(r["_offset"]), int(r["_rows"]))
+        for r in file_offsets(with_file_position(source)).orderBy("_offset").collect()
+        if r["_rows"]
+    ]
+    starts = [start for _, start, _ in files]
+    total = sum(n for _, _, n in files)
     n_batches = math.ceil(total / batch_rows) if total else 0
     per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism)
     reports = []
@@ -115,23 +122,26 @@ def append_in_batches(
     for first in range(0, n_batches, per_job):
         last = min(first + per_job, n_batches)
         lo, hi = first * batch_rows, last * batch_rows
-        wave = [(r["_file"], int(r["_offset"])) for r in files if r["_offset"] < hi and r["_offset"] + r["_rows"] > lo]
+        first_file = max(bisect.bisect_right(starts, lo) - 1, 0)
+        wave = [(f, start) for f, start, _ in files[first_file:bisect.bisect_left(starts, hi)]]
         offsets = F.broadcast(spark.createDataFrame(wave, "_file string, _offset bigint"))
         part = with_file_position(spark.read.schema(source.schema).parquet(*[f for f, _ in wave]))
         rows = (
             part.join(offsets, "_file")
             .withColumn("_pos", F.col("_offset") + F.col("_row"))
             .filter((F.col("_pos") >= lo) & (F.col("_pos") < hi))
-            .withColumn("_batch", (F.floor(F.col("_pos") / batch_rows) + 1).cast("int"))
         )
         obs = Observation(f"batches_{first + 1}")
-        metrics = [F.count_if(F.col("_batch") == b).alias(f"b{b}") for b in range(first + 1, last + 1)]
-        observed = rows.observe(obs, *metrics).select(*[F.col(f"`{c}`") for c in source.columns])
+        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows")).select(
+            *[F.col(f"`{c}`") for c in source.columns]
+        )
         _write(observed, target, "append", batch_size=batch_rows if target.kind == "jdbc" else None)
-        counts = obs.get
+        sizes = [min(batch_rows, total - b * batch_rows) for b in range(first, last)]
+        written = int(obs.get["rows"])
+        if written != sum(sizes):
+            raise RuntimeError(f"batches {first + 1}-{last}: wrote {written} rows, expected {sum(sizes)}")
         elapsed = time.monotonic() - started
-        for b in range(first + 1, last + 1):
-            n = int(counts[f"b{b}"])
+        for b, n in zip(range(first + 1, last + 1), sizes):
             running += n
             reports.append((b, n, running, elapsed))
     return spark.createDataFrame(reports, BATCH_REPORT_SCHEMA)
