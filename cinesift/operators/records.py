@@ -214,17 +214,14 @@ def unique_column_names(keys: Sequence[str]) -> list[str]:
     Spark resolves names case-insensitively by default, so ``Release Date`` and
     ``Release date`` would clash; later ones get a ``#2``, ``#3`` suffix.
     """
-    seen: dict[str, int] = {}
+    taken: set[str] = set()
     out = []
     for k in keys:
-        low = k.lower()
-        n = seen.get(low, 0) + 1
-        seen[low] = n
-        name = k if n == 1 else f"{k}#{n}"
-        while name.lower() in seen and name.lower() != low:
+        name, n = k, 1
+        while name.lower() in taken:
             n += 1
             name = f"{k}#{n}"
-        seen.setdefault(name.lower(), 1)
+        taken.add(name.lower())
         out.append(name)
     return out
 
