@@ -201,7 +201,10 @@ def clean_wiki(
     """
     kept = kept_films(raw).checkpoint(eager=True)
     density = key_density(kept, threshold)
-    verdicts = {r["key"]: r["kept"] for r in density.select("key", "kept").collect()}
+    rows = density.select("key", "kept").limit(records.MAX_KEYS + 1).collect()
+    if len(rows) > records.MAX_KEYS:
+        raise ValueError(f"more than {records.MAX_KEYS} distinct keys in the film records")
+    verdicts = {r["key"]: r["kept"] for r in rows}
     lost = [k for k in required if not verdicts.get(k, False)]
     if lost:
         raise ValueError(f"keys needed later are null in at least {threshold:.0%} of film records: {lost}")

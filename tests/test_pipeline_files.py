@@ -197,3 +197,10 @@ def test_json_lines_positions(spark, scratch_dir):
         assert sorted(tuple(r) for r in got.collect()) == expected
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch_dir):
+    from cinesift.__main__ import main
+
+    main(["catalog_adult_value_counts", sf001, "--show", "0", "--out", f"{scratch_dir}/out"])
+    assert spark.read.parquet(f"{scratch_dir}/out").count() > 0
