@@ -142,3 +142,17 @@ VIDEO_VALUE_COUNTS_SQL = """
 SELECT video, count(*)::BIGINT AS rows FROM movie_catalog
 WHERE adult = 'False' AND video IS NOT NULL GROUP BY video
 """
+
+DUPLICATE_IDS_SQL = """
+SELECT id, sum(n)::BIGINT AS copies, count(*)::BIGINT AS distinct_rows
+FROM (SELECT *, count(*) AS n FROM movie_catalog GROUP BY ALL)
+GROUP BY id HAVING sum(n) >= 2
+"""
+
+_CATALOG_COLUMNS = ["id", "imdb_id", "adult"] + [c for c in CLEAN_COLUMNS if c not in ("id", "imdb_id")]
+
+NULL_PROFILE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (count(*) - count(\"{c}\"))::BIGINT AS null_count, "
+    f"count(\"{c}\")::BIGINT AS non_null_count FROM movie_catalog"
+    for c in _CATALOG_COLUMNS
+)

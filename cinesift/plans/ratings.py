@@ -167,3 +167,15 @@ WHERE r.movieId IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM movie_catalog c WHERE c.id = CAST(r.movieId AS VARCHAR))
 GROUP BY r.movieId
 """
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT rating FROM ratings WHERE rating IS NOT NULL),
+     s AS (SELECT CASE WHEN min(rating) = max(rating) THEN min(rating) - 0.5 ELSE min(rating) END AS lo,
+                  CASE WHEN min(rating) = max(rating) THEN max(rating) + 0.5 ELSE max(rating) END AS hi
+           FROM v HAVING count(*) > 0),
+     b AS (SELECT i::INTEGER AS bin, lo + (i - 1) * ((hi - lo) / 10) AS lower, lo + i * ((hi - lo) / 10) AS upper, hi
+           FROM s, range(1, 11) t(i))
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM v WHERE v.rating >= b.lower AND (v.rating < b.upper OR (b.bin = 10 AND v.rating <= b.hi)))::BIGINT AS rows
+FROM b
+"""

@@ -58,6 +58,9 @@ SQL_JOBS = [
     (catalog.catalog_adult_out_of_domain, catalog.ADULT_OUT_OF_DOMAIN_SQL),
     (catalog.catalog_adult_value_counts, catalog.ADULT_VALUE_COUNTS_SQL),
     (catalog.catalog_video_value_counts, catalog.VIDEO_VALUE_COUNTS_SQL),
+    (catalog.catalog_duplicate_ids, catalog.DUPLICATE_IDS_SQL),
+    (catalog.catalog_null_profile, catalog.NULL_PROFILE_SQL),
+    (ratings.rating_histogram, ratings.HISTOGRAM_SQL),
     (ratings.ratings_null_profile, ratings.NULL_PROFILE_SQL),
     (ratings.ratings_repeated_rows, ratings.REPEATED_ROWS_SQL),
     (ratings.rating_counts_by_movie_value, ratings.COUNTS_BY_MOVIE_VALUE_SQL),
