@@ -9,6 +9,7 @@ from cinesift.operators import cleaning, profiling, reconcile, reshape, rows
 
 
 def test_out_of_domain_counts_null_as_outside(spark):
+    # "junk" and "false" are made-up malformed flag values.
     df = spark.createDataFrame([("True",), ("junk",), (None,), ("False",), ("false",)], "a string")
     got = [r.a for r in cleaning.find_out_of_domain(df, "a", ["True", "False"]).collect()]
     assert sorted(got, key=str) == sorted(["junk", None, "false"], key=str)

@@ -121,6 +121,7 @@ def test_extract_id(spark):
 
 
 def test_flags_and_casts(spark):
+    # Made-up catalog fields, some deliberately malformed.
     df = spark.createDataFrame(
         [("True", "12", "1.5e-05", "1990-07-11"), ("true", "1.0", "NaN", "1990-02-30"),
          (None, " 7 ", "words", None), ("False", "abc", "3", "1990-7-1")],

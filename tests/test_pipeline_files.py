@@ -67,6 +67,7 @@ def write_inputs(root: str):
              release_date="2000-01-01", popularity="1", title="Four"),
         dict(base, id="5", imdb_id="tt0000005", adult="True", budget="1", revenue="1", runtime="1",
              release_date="1999-01-01", popularity="1", title="Five"),
+        # A malformed line, made up for the test: fields slid over into the wrong columns.
         dict(base, id="junk", adult="junk", budget="junk"),
     ]
     os.makedirs(f"{root}/catalog")
