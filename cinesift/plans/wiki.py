@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import parsing as P
 from cinesift.functions import values as V
 from cinesift.operators import cleaning, profiling, records, rows
-from cinesift.settings import store_path
+from cinesift.settings import cut_lineage, store_path
 from cinesift.sources.readers import read_table
 from cinesift.sources.sinks import Target, write_replace
 
@@ -199,7 +199,7 @@ def clean_wiki(
     them.  Only the kept key names reach the driver.  A required key that the
     density rule would drop is an error, not a silent NULL column.
     """
-    kept = kept_films(raw).checkpoint(eager=True)
+    kept = cut_lineage(kept_films(raw))
     density = key_density(kept, threshold)
     rows = density.select("key", "kept").limit(records.MAX_KEYS + 1).collect()
     if len(rows) > records.MAX_KEYS:

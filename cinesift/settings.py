@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "cinesift.store.dir"
 
@@ -39,3 +39,14 @@ def store_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def checkpoint_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{store_root(spark, data_dir)}/_checkpoints/{name}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns it read back from there.
+
+    Later jobs start from the checkpoint files instead of recomputing the plan,
+    and a lost executor costs only its share of the checkpoint.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return df.checkpoint(eager=True)
