@@ -22,8 +22,15 @@ MAX_KEYS = 20_000
 
 
 def parse_records(df: DataFrame, body: str = "body", order: str = "record_no") -> DataFrame:
-    """JSON object text to ``(order, rec map<string, variant>)``; other columns are dropped."""
-    return df.select(F.col(order), F.from_json(F.col(body), RECORD_TYPE).alias("rec"))
+    """JSON object text to ``(order, rec map<string, variant>)``; other columns are dropped.
+
+    The parse is the output of a one-row generator.  A plain projection would
+    let the optimizer copy ``from_json`` into every filter pushed below it (the
+    film filter, the non-empty test Spark adds before an explode), parsing each
+    body several times; filters are never pushed below a generator's output.
+    """
+    parsed = F.struct(F.from_json(F.col(body), RECORD_TYPE).alias("rec"))
+    return df.select(F.col(order), F.inline_outer(F.array(parsed)))
 
 
 def has_key(rec: Column, key: str) -> Column:
@@ -156,35 +163,132 @@ def key_type_census(df: DataFrame, rec: str = "rec") -> DataFrame:
     )
 
 
-def key_presence(df: DataFrame, rec: str = "rec") -> DataFrame:
-    """Per key present anywhere: ``(key, present_count, non_null_count, row_count)``.
+def _marker() -> Column:
+    """One entry with a NULL key, added to every record so records can be counted with keys."""
+    return F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+
 
-    One pass: every record also emits a marker entry, so the same aggregate that
-    counts keys counts rows; a window over the small per-key result spreads the
-    row count.  Nothing reaches the driver and no join is needed.
+def _entries(rec: Column) -> Column:
+    """The record's entries; an unreadable (NULL) record has none."""
+    return F.map_entries(F.coalesce(rec, F.create_map().cast(RECORD_TYPE)))
+
+
+def presence_counts(entries: DataFrame) -> DataFrame:
+    """``(key, present_count, non_null_count, row_count)`` from exploded ``(key, value)`` rows.
+
+    Each record contributes one marker row with a NULL key, so the aggregate
+    that counts keys also counts records; a window over the small per-key
+    result spreads the record count.
     """
-    entries = F.array_append(
-        F.transform(
-            F.map_entries(F.col(rec)),
-            lambda e: F.struct(
-                e["key"].alias("key"), V.has_value(e["value"]).alias("non_null"), F.lit(False).alias("marker")
-            ),
-        ),
-        F.struct(F.lit(None).cast("string").alias("key"), F.lit(False).alias("non_null"), F.lit(True).alias("marker")),
-    )
-    counts = (
-        df.select(F.inline(entries))
-        .groupBy("marker", "key")
-        .agg(F.count(F.lit(1)).alias("present_count"), F.count_if("non_null").alias("non_null_count"))
+    counts = entries.groupBy("key").agg(
+        F.count(F.lit(1)).alias("present_count"), F.count_if(V.has_value(F.col("value"))).alias("non_null_count")
     )
     everything = Window.partitionBy()
     return (
-        counts.withColumn("row_count", F.max(F.when(F.col("marker"), F.col("present_count"))).over(everything))
-        .filter(~F.col("marker"))
+        counts.withColumn("row_count", F.max(F.when(F.col("key").isNull(), F.col("present_count"))).over(everything))
+        .filter(F.col("key").isNotNull())
         .select("key", "present_count", "non_null_count", "row_count")
     )
 
 
+def key_presence(df: DataFrame, rec: str = "rec") -> DataFrame:
+    """Per key present anywhere: ``(key, present_count, non_null_count, row_count)``.
+
+    One pass, no join, nothing on the driver.  The explode is an outer one over
+    the entries plus a marker, so Spark adds no extra filter that would
+    evaluate the record twice.
+    """
+    exploded = df.select(F.inline_outer(F.concat(_entries(F.col(rec)), _marker())))
+    return presence_counts(exploded)
+
+
+class CanonicalKeys:
+    """A record's canonical fields after folding alternate keys and ordered renames.
+
+    Instead of rebuilding every record's map, each canonical field is an
+    expression over the raw record: a symbolic run of the renames gives, per
+    final key, its raw source keys in priority order, and the value is the
+    first one present.  The folded key ``into`` holds the alternate keys.
+    """
+
+    def __init__(self, fold: Sequence[str], into: str, renames: Sequence[tuple[str, str]]):
+        self.fold = list(fold)
+        self.into = into
+        self.renames = list(renames)
+        renamed = {k for pair in self.renames for k in pair}
+        if renamed & (set(self.fold) | {into}):
+            raise ValueError("folded keys and renamed keys must be distinct")
+        sources: dict[str, list[str]] = {}
+        for old, new in self.renames:
+            moved = sources.get(old, [old])
+            sources[new] = moved + sources.get(new, [new])
+            sources[old] = []
+        self.sources = sources
+        self.touched = sorted(renamed | set(self.fold) | {into})
+        self.derived = [k for k, src in sources.items() if src] + [into]
+
+    def present(self, rec: Column, key: str) -> Column:
+        if key in self.fold:
+            return F.lit(False)
+        if key == self.into:
+            return self._folded(rec) | has_key(rec, key)
+        if key in self.sources:
+            cond = F.lit(False)
+            for src in self.sources[key]:
+                cond = cond | has_key(rec, src)
+            return cond
+        return has_key(rec, key)
+
+    def _folded(self, rec: Column) -> Column:
+        cond = F.lit(False)
+        for k in self.fold:
+            cond = cond | has_key(rec, k)
+        return cond
+
+    def value(self, rec: Column, key: str) -> Column:
+        """The canonical value (variant); NULL when the key is absent after normalization."""
+        if key in self.fold:
+            return F.lit(None).cast("variant")
+        if key == self.into:
+            folded = F.to_variant_object(F.map_filter(rec, lambda k, v: k.isin(self.fold)))
+            return F.when(self._folded(rec), folded).otherwise(rec[key])
+        if key in self.sources:
+            out = None
+            for src in self.sources[key]:
+                out = F.when(has_key(rec, src), rec[src]) if out is None else out.when(has_key(rec, src), rec[src])
+            return out if out is not None else F.lit(None).cast("variant")
+        return rec[key]
+
+    def presence_entries(self, rec: Column, extra: Sequence[tuple[str, Column]] = ()) -> Column:
+        """Per record, ``(key, value)`` rows for presence counting: raw untouched keys,
+        derived keys (the folded key's value is a stand-in object), ``extra``, and a marker.
+
+        Used with ``posexplode_outer``: raw entries are the first ``size(rec)``
+        positions, so touched raw keys can be dropped by position.
+        """
+        placeholder = F.parse_json(F.lit("{}"))
+        derived = []
+        for k in self.derived:
+            value = F.when(self._folded(rec), placeholder).otherwise(rec[k]) if k == self.into else self.value(rec, k)
+            derived.append(F.when(self.present(rec, k), F.struct(F.lit(k).alias("key"), value.alias("value"))))
+        for k, value in extra:
+            derived.append(F.struct(F.lit(k).alias("key"), value.alias("value")))
+        return F.concat(_entries(rec), F.array(*derived), _marker())
+
+    def exploded_presence(self, df: DataFrame, rec: str = "rec", extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+        """``(key, value)`` rows of the canonical records, plus one marker row per record."""
+        r = F.col(rec)
+        out = df.select(
+            F.size(F.coalesce(r, F.create_map().cast(RECORD_TYPE))).alias("_n"),
+            F.posexplode_outer(self.presence_entries(r, extra)).alias("_pos", "_e"),
+        )
+        touched = self.touched + [k for k, _ in extra]
+        keep = F.col("_e").isNotNull() & (
+            F.col("_e.key").isNull() | (F.col("_pos") >= F.col("_n")) | ~F.col("_e.key").isin(touched)
+        )
+        return out.filter(keep).select(F.col("_e.key").alias("key"), F.col("_e.value").alias("value"))
+
+
 def key_null_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
     """Per key present anywhere: ``(key, non_null_count, null_count)``; absent counts as null."""
     return key_presence(df, rec).select(

@@ -91,6 +91,14 @@ CLEAN_COLUMNS = [
     "box_office", "budget", "release_date", "running_time",
 ]
 
+# Canonical fields as expressions over the raw record (no per-record map rebuild).
+CANON = records.CanonicalKeys(ALT_TITLE_KEYS, ALT_TITLES, SYNONYM_RENAMES)
+
+
+def canonical(rec, key: str):
+    """The value of canonical ``key`` after folding and renames (variant; NULL if absent)."""
+    return CANON.value(rec, key)
+
 
 # ---------------------------------------------------------------------------
 # Chain steps (DataFrame -> DataFrame)
@@ -106,12 +114,12 @@ def films(recs: DataFrame) -> DataFrame:
 
 
 def renamed(recs: DataFrame) -> DataFrame:
-    """Synonym keys merged (no alternate-title fold)."""
+    """Synonym keys merged into a rebuilt map (no alternate-title fold)."""
     return recs.withColumn("rec", records.merge_synonyms(F.col("rec"), SYNONYM_RENAMES))
 
 
 def normalized(recs: DataFrame) -> DataFrame:
-    """Alternate titles folded, then synonym keys merged."""
+    """Alternate titles folded, then synonym keys merged, into a rebuilt map."""
     return records.normalize_records(recs, ALT_TITLE_KEYS, ALT_TITLES, SYNONYM_RENAMES)
 
 
@@ -126,20 +134,29 @@ def deduplicated(recs: DataFrame) -> DataFrame:
 
 
 def kept_films(raw: DataFrame) -> DataFrame:
-    """Deduplicated, normalized film records: ``(record_no, imdb_id, rec)``."""
-    return deduplicated(normalized(films(parsed(raw))))
+    """Deduplicated film records with their raw maps: ``(record_no, imdb_id, rec)``.
+
+    Keys are not rewritten here; every later step reads canonical fields
+    through :data:`CANON`.  (The imdb link is never renamed, so keying before
+    or after normalization is the same.)
+    """
+    return deduplicated(films(parsed(raw)))
+
+
+def canonical_key_rows(kept: DataFrame, with_imdb_id: bool = True) -> DataFrame:
+    """``(key, value)`` per canonical key of each record, plus one marker row per record."""
+    extra = []
+    if with_imdb_id:
+        marker = F.when(F.col("imdb_id").isNotNull(), F.col("imdb_id").cast("variant")).otherwise(
+            F.parse_json(F.lit("null"))
+        )
+        extra = [("imdb_id", marker)]
+    return CANON.exploded_presence(kept, "rec", extra)
 
 
 def key_density(kept: DataFrame, threshold: float = KEY_NULL_SHARE) -> DataFrame:
-    """Per key of the kept records (plus ``imdb_id``): null count, row count, kept flag."""
-    with_id = kept.select(
-        F.map_concat(
-            F.map_filter("rec", lambda k, v: k != "imdb_id"),
-            F.create_map(F.lit("imdb_id"), F.when(F.col("imdb_id").isNotNull(), F.col("imdb_id").cast("variant"))
-                         .otherwise(F.parse_json(F.lit("null")))),
-        ).alias("rec")
-    )
-    stats = records.key_presence(with_id)
+    """Per canonical key of the kept records (plus ``imdb_id``): null count, row count, kept flag."""
+    stats = records.presence_counts(canonical_key_rows(kept))
     null_count = F.col("row_count") - F.col("non_null_count")
     return stats.select(
         "key",
@@ -150,7 +167,7 @@ def key_density(kept: DataFrame, threshold: float = KEY_NULL_SHARE) -> DataFrame
 
 
 def field_text(rec, key: str):
-    return V.list_to_text(rec[key])
+    return V.list_to_text(canonical(rec, key))
 
 
 def parse_fields(kept: DataFrame) -> DataFrame:
@@ -162,11 +179,11 @@ def parse_fields(kept: DataFrame) -> DataFrame:
     rec = F.col("rec")
     texts = kept.select(
         "record_no", "imdb_id", "rec",
-        *[V.string_value(rec[k]).alias(c) for c, k in TEXT_FIELDS.items()],
+        *[V.string_value(canonical(rec, k)).alias(c) for c, k in TEXT_FIELDS.items()],
         P.money_text(field_text(rec, "Box office")).alias("_box_office"),
         P.money_text(field_text(rec, "Budget"), citations=True).alias("_budget"),
         field_text(rec, "Release date").alias("_release"),
-        F.when(V.has_value(rec["Running time"]), F.coalesce(field_text(rec, "Running time"), F.lit(""))
+        F.when(V.has_value(canonical(rec, "Running time")), F.coalesce(field_text(rec, "Running time"), F.lit(""))
                ).alias("_running"),
     )
     tokens = texts.select(
@@ -182,8 +199,8 @@ def parse_fields(kept: DataFrame) -> DataFrame:
         P.parse_date_token(F.col("_release_token")).alias("release_date"),
         P.parse_duration(F.col("_running")).alias("running_time"),
     ]
-    out += [V.string_array(rec[k]).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
-    out += [V.string_array(rec["Director"]).alias("director"), rec.alias("rec")]
+    out += [V.string_array(canonical(rec, k)).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
+    out += [V.string_array(canonical(rec, "Director")).alias("director"), rec.alias("rec")]
     return tokens.select(*out)
 
 
@@ -197,7 +214,10 @@ def clean_wiki(
     The deduplicated records are checkpointed (lineage cut in the shared
     checkpoint folder) because both the key-density profile and the parse read
     them.  Only the kept key names reach the driver.  A required key that the
-    density rule would drop is an error, not a silent NULL column.
+    density rule would drop is an error, not a silent NULL column.  The typed
+    columns are read from the raw records through :data:`CANON`; ``rec`` holds
+    the normalized record restricted to the kept keys, and costs nothing for
+    consumers that do not select it.
     """
     kept = cut_lineage(kept_films(raw))
     density = key_density(kept, threshold)
@@ -209,8 +229,9 @@ def clean_wiki(
     if lost:
         raise ValueError(f"keys needed later are null in at least {threshold:.0%} of film records: {lost}")
     keep = [k for k, ok in verdicts.items() if ok]
-    pruned = kept.withColumn("rec", F.map_filter("rec", lambda k, v: k.isin(keep)))
-    return parse_fields(pruned)
+    parsed_fields = parse_fields(kept)
+    normal = records.merge_synonyms(records.fold_keys(F.col("rec"), ALT_TITLE_KEYS, ALT_TITLES), SYNONYM_RENAMES)
+    return parsed_fields.withColumn("rec", F.map_filter(normal, lambda k, v: k.isin(keep)))
 
 
 # ---------------------------------------------------------------------------
@@ -290,11 +311,13 @@ def wiki_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_synonym_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film record, the canonical fields present after the synonym renames."""
-    r = renamed(films(parsed(_raw(spark, data_dir))))
-    picked = F.map_filter("rec", lambda k, v: k.isin(CANONICAL_FIELDS))
-    return r.select("record_no", F.explode(picked).alias("field", "value")).select(
-        "record_no", "field", V.json_text(F.col("value")).alias("value_json")
-    )
+    f = films(parsed(_raw(spark, data_dir)))
+    rec = F.col("rec")
+    rows_ = F.array(*[
+        F.when(CANON.present(rec, k), F.struct(F.lit(k).alias("field"), V.json_text(canonical(rec, k)).alias("value_json")))
+        for k in CANONICAL_FIELDS
+    ])
+    return f.select("record_no", F.inline_outer(rows_)).filter(F.col("field").isNotNull())
 
 
 def wiki_imdb_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +341,7 @@ def wiki_sparse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
-    k = _kept(spark, data_dir).filter(V.has_value(F.col("rec")[key]))
+    k = _kept(spark, data_dir).filter(V.has_value(canonical(F.col("rec"), key)))
     return parse_fields(k).select("record_no", "imdb_id", name)
 
 
@@ -379,16 +402,19 @@ def wiki_running_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language values of kept film records as JSON text (a list is one value)."""
-    return profiling.value_counts_json(_kept(spark, data_dir), F.col("rec")["Language"])
+    return profiling.value_counts_json(_kept(spark, data_dir), canonical(F.col("rec"), "Language"))
 
 
 def wiki_non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records whose money, date or duration field holds a non-string value."""
-    r = renamed(films(parsed(_raw(spark, data_dir))))
-    picked = F.map_filter("rec", lambda k, v: k.isin(PARSED_FIELDS))
-    e = r.select("record_no", F.explode(picked).alias("field", "value"))
+    f = films(parsed(_raw(spark, data_dir)))
+    rec = F.col("rec")
+    rows_ = F.array(*[
+        F.struct(F.lit(k).alias("field"), canonical(rec, k).alias("value")) for k in PARSED_FIELDS
+    ])
+    e = f.select("record_no", F.inline_outer(rows_))
     kind = V.value_kind(F.col("value"))
-    return e.filter(~kind.isin("string", "null")).select(
+    return e.filter(F.col("value").isNotNull() & ~kind.isin("string", "null")).select(
         "record_no", "field", kind.alias("kind"), V.json_text(F.col("value")).alias("value_json")
     )
 
@@ -410,17 +436,20 @@ def wiki_stage_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = parsed(_raw(spark, data_dir))
     f = films(recs)
 
-    def keys(df: DataFrame, stage: str) -> DataFrame:
-        distinct = df.select(F.explode(F.map_keys("rec")).alias("key")).distinct()
-        return distinct.agg(F.count(F.lit(1)).alias("keys")).select(F.lit(stage).alias("stage"), "keys")
+    def count(keys: DataFrame, stage: str) -> DataFrame:
+        return keys.filter(F.col("key").isNotNull()).select("key").distinct().agg(
+            F.count(F.lit(1)).alias("keys")).select(F.lit(stage).alias("stage"), "keys")
+
+    def raw_keys(df: DataFrame) -> DataFrame:
+        return df.select(F.explode_outer(F.map_keys("rec")).alias("key"))
 
-    density = key_density(deduplicated(normalized(f)))
+    density = key_density(kept_films(_raw(spark, data_dir)))
     keyed = density.agg(F.count(F.lit(1)).alias("keys")).select(F.lit("keyed").alias("stage"), "keys")
     kept = density.agg(F.count_if("kept").alias("keys")).select(F.lit("kept").alias("stage"), "keys")
-    out = keys(recs, "raw").unionByName(keys(f, "films")).unionByName(keys(normalized(f), "normalized"))
+    normal = CANON.exploded_presence(f)
+    out = count(raw_keys(recs), "raw").unionByName(count(raw_keys(f), "films")).unionByName(count(normal, "normalized"))
     return out.unionByName(keyed).unionByName(kept)
 
-
 # Reference SQL in the DuckDB dialect over the raw tables registered as views
 # under their own names; the tests compare the jobs above with it.
 
