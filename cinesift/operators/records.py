@@ -173,6 +173,13 @@ def _entries(rec: Column) -> Column:
     return F.map_entries(F.coalesce(rec, F.create_map().cast(RECORD_TYPE)))
 
 
+def key_counts(entries: DataFrame) -> DataFrame:
+    """``(key, present_count, non_null_count)`` per key; the NULL key counts the records."""
+    return entries.groupBy("key").agg(
+        F.count(F.lit(1)).alias("present_count"), F.count_if(V.has_value(F.col("value"))).alias("non_null_count")
+    )
+
+
 def presence_counts(entries: DataFrame) -> DataFrame:
     """``(key, present_count, non_null_count, row_count)`` from exploded ``(key, value)`` rows.
 
@@ -180,9 +187,7 @@ def presence_counts(entries: DataFrame) -> DataFrame:
     that counts keys also counts records; a window over the small per-key
     result spreads the record count.
     """
-    counts = entries.groupBy("key").agg(
-        F.count(F.lit(1)).alias("present_count"), F.count_if(V.has_value(F.col("value"))).alias("non_null_count")
-    )
+    counts = key_counts(entries)
     everything = Window.partitionBy()
     return (
         counts.withColumn("row_count", F.max(F.when(F.col("key").isNull(), F.col("present_count"))).over(everything))

@@ -173,17 +173,28 @@ def field_text(rec, key: str):
 def parse_fields(kept: DataFrame) -> DataFrame:
     """Typed columns from the kept records; ``rec`` stays for later steps.
 
-    Three projections -- texts, then tokens, then values -- so each text and
-    token is computed once per row and read by the parsers as a column.
+    Four projections -- canonical values, texts, tokens, then typed values --
+    so each canonical value, text and token is computed once per row and read
+    by the next stage as a column (the planner does not copy an expensive
+    expression into several readers).  The typed values come out of a one-row
+    generator: a filter on them (a date bound, a NULL test) then stays above
+    the parse instead of being pushed below it with the parse copied into it.
     """
     rec = F.col("rec")
-    texts = kept.select(
-        "record_no", "imdb_id", "rec",
-        *[V.string_value(canonical(rec, k)).alias(c) for c, k in TEXT_FIELDS.items()],
-        P.money_text(field_text(rec, "Box office")).alias("_box_office"),
-        P.money_text(field_text(rec, "Budget"), citations=True).alias("_budget"),
-        field_text(rec, "Release date").alias("_release"),
-        F.when(V.has_value(canonical(rec, "Running time")), F.coalesce(field_text(rec, "Running time"), F.lit(""))
+    needed = sorted(set(TEXT_FIELDS.values()) | set(PARSED_FIELDS) | set(MOVIE_LIST_FIELDS.values()))
+    slot = {k: f"_v{i}" for i, k in enumerate(needed)}
+    values = kept.select("record_no", "imdb_id", "rec", *[canonical(rec, k).alias(slot[k]) for k in needed])
+
+    def v(key: str):
+        return F.col(slot[key])
+
+    texts = values.select(
+        "*",
+        *[V.string_value(v(k)).alias(c) for c, k in TEXT_FIELDS.items()],
+        P.money_text(V.list_to_text(v("Box office"))).alias("_box_office"),
+        P.money_text(V.list_to_text(v("Budget")), citations=True).alias("_budget"),
+        V.list_to_text(v("Release date")).alias("_release"),
+        F.when(V.has_value(v("Running time")), F.coalesce(V.list_to_text(v("Running time")), F.lit(""))
                ).alias("_running"),
     )
     tokens = texts.select(
@@ -199,9 +210,9 @@ def parse_fields(kept: DataFrame) -> DataFrame:
         P.parse_date_token(F.col("_release_token")).alias("release_date"),
         P.parse_duration(F.col("_running")).alias("running_time"),
     ]
-    out += [V.string_array(canonical(rec, k)).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
-    out += [V.string_array(canonical(rec, "Director")).alias("director"), rec.alias("rec")]
-    return tokens.select(*out)
+    out += [V.string_array(v(k)).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
+    out += [V.string_array(v("Director")).alias("director")]
+    return tokens.select(rec.alias("rec"), F.inline_outer(F.array(F.struct(*out))))
 
 
 def clean_wiki(
@@ -213,18 +224,19 @@ def clean_wiki(
 
     The deduplicated records are checkpointed (lineage cut in the shared
     checkpoint folder) because both the key-density profile and the parse read
-    them.  Only the kept key names reach the driver.  A required key that the
+    them.  Only per-key counts reach the driver, where the sparse-key rule is
+    applied.  A required key that the
     density rule would drop is an error, not a silent NULL column.  The typed
     columns are read from the raw records through :data:`CANON`; ``rec`` holds
     the normalized record restricted to the kept keys, and costs nothing for
     consumers that do not select it.
     """
     kept = cut_lineage(kept_films(raw))
-    density = key_density(kept, threshold)
-    rows = density.select("key", "kept").limit(records.MAX_KEYS + 1).collect()
-    if len(rows) > records.MAX_KEYS:
+    counts = records.key_counts(canonical_key_rows(kept)).limit(records.MAX_KEYS + 2).collect()
+    if len(counts) > records.MAX_KEYS + 1:
         raise ValueError(f"more than {records.MAX_KEYS} distinct keys in the film records")
-    verdicts = {r["key"]: r["kept"] for r in rows}
+    n = next((r["present_count"] for r in counts if r["key"] is None), 0)
+    verdicts = {r["key"]: (n - r["non_null_count"]) < threshold * n for r in counts if r["key"] is not None}
     lost = [k for k in required if not verdicts.get(k, False)]
     if lost:
         raise ValueError(f"keys needed later are null in at least {threshold:.0%} of film records: {lost}")
