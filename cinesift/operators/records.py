@@ -207,6 +207,11 @@ def key_presence(df: DataFrame, rec: str = "rec") -> DataFrame:
     return presence_counts(exploded)
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class CanonicalKeys:
     """A record's canonical fields after folding alternate keys and ordered renames.
 
@@ -214,6 +219,9 @@ class CanonicalKeys:
     expression over the raw record: a symbolic run of the renames gives, per
     final key, its raw source keys in priority order, and the value is the
     first one present.  The folded key ``into`` holds the alternate keys.
+
+    Expressions are written as SQL text and parsed once by Spark, so building
+    a plan with dozens of them costs one call each rather than one per node.
     """
 
     def __init__(self, fold: Sequence[str], into: str, renames: Sequence[tuple[str, str]]):
@@ -232,60 +240,79 @@ class CanonicalKeys:
         self.touched = sorted(renamed | set(self.fold) | {into})
         self.derived = [k for k, src in sources.items() if src] + [into]
 
-    def present(self, rec: Column, key: str) -> Column:
+    @staticmethod
+    def _has(rec: str, key: str) -> str:
+        return f"map_contains_key({rec}, {sql_text(key)})"
+
+    @staticmethod
+    def _get(rec: str, key: str) -> str:
+        return f"{rec}[{sql_text(key)}]"
+
+    def _folded_sql(self, rec: str) -> str:
+        return "(" + " OR ".join(self._has(rec, k) for k in self.fold) + ")"
+
+    def present_sql(self, rec: str, key: str) -> str:
         if key in self.fold:
-            return F.lit(False)
+            return "false"
         if key == self.into:
-            return self._folded(rec) | has_key(rec, key)
+            return f"({self._folded_sql(rec)} OR {self._has(rec, key)})"
         if key in self.sources:
-            cond = F.lit(False)
-            for src in self.sources[key]:
-                cond = cond | has_key(rec, src)
-            return cond
-        return has_key(rec, key)
-
-    def _folded(self, rec: Column) -> Column:
-        cond = F.lit(False)
-        for k in self.fold:
-            cond = cond | has_key(rec, k)
-        return cond
-
-    def value(self, rec: Column, key: str) -> Column:
+            src = self.sources[key]
+            return "(" + " OR ".join(self._has(rec, k) for k in src) + ")" if src else "false"
+        return self._has(rec, key)
+
+    def value_sql(self, rec: str, key: str) -> str:
         """The canonical value (variant); NULL when the key is absent after normalization."""
         if key in self.fold:
-            return F.lit(None).cast("variant")
+            return "CAST(NULL AS VARIANT)"
         if key == self.into:
-            folded = F.to_variant_object(F.map_filter(rec, lambda k, v: k.isin(self.fold)))
-            return F.when(self._folded(rec), folded).otherwise(rec[key])
+            names = ", ".join(sql_text(k) for k in self.fold)
+            folded = f"to_variant_object(map_filter({rec}, (k, v) -> k IN ({names})))"
+            return f"CASE WHEN {self._folded_sql(rec)} THEN {folded} ELSE {self._get(rec, key)} END"
         if key in self.sources:
-            out = None
-            for src in self.sources[key]:
-                out = F.when(has_key(rec, src), rec[src]) if out is None else out.when(has_key(rec, src), rec[src])
-            return out if out is not None else F.lit(None).cast("variant")
-        return rec[key]
-
-    def presence_entries(self, rec: Column, extra: Sequence[tuple[str, Column]] = ()) -> Column:
-        """Per record, ``(key, value)`` rows for presence counting: raw untouched keys,
-        derived keys (the folded key's value is a stand-in object), ``extra``, and a marker.
-
-        Used with ``posexplode_outer``: raw entries are the first ``size(rec)``
-        positions, so touched raw keys can be dropped by position.
-        """
-        placeholder = F.parse_json(F.lit("{}"))
-        derived = []
+            src = self.sources[key]
+            if not src:
+                return "CAST(NULL AS VARIANT)"
+            whens = " ".join(f"WHEN {self._has(rec, k)} THEN {self._get(rec, k)}" for k in src)
+            return f"CASE {whens} END"
+        return self._get(rec, key)
+
+    def present(self, rec: Column | str, key: str) -> Column:
+        return F.expr(self.present_sql(_name(rec), key))
+
+    def value(self, rec: Column | str, key: str) -> Column:
+        return F.expr(self.value_sql(_name(rec), key))
+
+    def presence_entries_sql(self, rec: str, extra: Sequence[tuple[str, str]] = ()) -> str:
+        """Per record, ``(key, value)`` entries for presence counting: raw entries first,
+        then derived keys (the folded key's value is a stand-in object), ``extra``
+        (name, SQL value) pairs, and a marker with a NULL key."""
+        parts = []
         for k in self.derived:
-            value = F.when(self._folded(rec), placeholder).otherwise(rec[k]) if k == self.into else self.value(rec, k)
-            derived.append(F.when(self.present(rec, k), F.struct(F.lit(k).alias("key"), value.alias("value"))))
+            if k == self.into:
+                value = f"CASE WHEN {self._folded_sql(rec)} THEN parse_json('{{}}') ELSE {self._get(rec, k)} END"
+            else:
+                value = self.value_sql(rec, k)
+            parts.append(
+                f"CASE WHEN {self.present_sql(rec, k)} THEN named_struct('key', {sql_text(k)}, 'value', {value}) END"
+            )
         for k, value in extra:
-            derived.append(F.struct(F.lit(k).alias("key"), value.alias("value")))
-        return F.concat(_entries(rec), F.array(*derived), _marker())
+            parts.append(f"named_struct('key', {sql_text(k)}, 'value', {value})")
+        marker = "array(named_struct('key', CAST(NULL AS STRING), 'value', CAST(NULL AS VARIANT)))"
+        raw = f"map_entries(coalesce({rec}, CAST(map() AS {RECORD_TYPE})))"
+        return f"concat({raw}, array({', '.join(parts)}), {marker})"
+
+    def exploded_presence(self, df: DataFrame, rec: str = "rec", extra: Sequence[tuple[str, str]] = ()) -> DataFrame:
+        """``(key, value)`` rows of the canonical records, plus one marker row per record.
 
-    def exploded_presence(self, df: DataFrame, rec: str = "rec", extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
-        """``(key, value)`` rows of the canonical records, plus one marker row per record."""
-        r = F.col(rec)
+        An outer explode, so Spark adds no filter that would evaluate the
+        entries twice; raw entries are the first ``size(rec)`` positions, so
+        touched raw keys are dropped by position.
+        """
+        r = _name(rec)
         out = df.select(
-            F.size(F.coalesce(r, F.create_map().cast(RECORD_TYPE))).alias("_n"),
-            F.posexplode_outer(self.presence_entries(r, extra)).alias("_pos", "_e"),
+            F.expr(f"size(coalesce({r}, CAST(map() AS {RECORD_TYPE})))").alias("_n"),
+            F.posexplode_outer(F.expr(self.presence_entries_sql(r, extra))).alias("_pos", "_e"),
         )
         touched = self.touched + [k for k, _ in extra]
         keep = F.col("_e").isNotNull() & (
@@ -294,6 +321,12 @@ class CanonicalKeys:
         return out.filter(keep).select(F.col("_e.key").alias("key"), F.col("_e.value").alias("value"))
 
 
+def _name(rec: Column | str) -> str:
+    if isinstance(rec, str):
+        return "`" + rec.replace("`", "``") + "`"
+    raise TypeError("pass the record column by name")
+
+
 def key_null_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
     """Per key present anywhere: ``(key, non_null_count, null_count)``; absent counts as null."""
     return key_presence(df, rec).select(

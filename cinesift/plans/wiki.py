@@ -95,8 +95,11 @@ CLEAN_COLUMNS = [
 CANON = records.CanonicalKeys(ALT_TITLE_KEYS, ALT_TITLES, SYNONYM_RENAMES)
 
 
-def canonical(rec, key: str):
-    """The value of canonical ``key`` after folding and renames (variant; NULL if absent)."""
+def canonical(rec: str, key: str):
+    """The value of canonical ``key`` of the record column ``rec`` after folding and renames.
+
+    A variant, NULL when the key is absent after normalization.
+    """
     return CANON.value(rec, key)
 
 
@@ -147,10 +150,7 @@ def canonical_key_rows(kept: DataFrame, with_imdb_id: bool = True) -> DataFrame:
     """``(key, value)`` per canonical key of each record, plus one marker row per record."""
     extra = []
     if with_imdb_id:
-        marker = F.when(F.col("imdb_id").isNotNull(), F.col("imdb_id").cast("variant")).otherwise(
-            F.parse_json(F.lit("null"))
-        )
-        extra = [("imdb_id", marker)]
+        extra = [("imdb_id", "CASE WHEN imdb_id IS NOT NULL THEN CAST(imdb_id AS VARIANT) ELSE parse_json('null') END")]
     return CANON.exploded_presence(kept, "rec", extra)
 
 
@@ -166,7 +166,7 @@ def key_density(kept: DataFrame, threshold: float = KEY_NULL_SHARE) -> DataFrame
     )
 
 
-def field_text(rec, key: str):
+def field_text(rec: str, key: str):
     return V.list_to_text(canonical(rec, key))
 
 
@@ -183,7 +183,7 @@ def parse_fields(kept: DataFrame) -> DataFrame:
     rec = F.col("rec")
     needed = sorted(set(TEXT_FIELDS.values()) | set(PARSED_FIELDS) | set(MOVIE_LIST_FIELDS.values()))
     slot = {k: f"_v{i}" for i, k in enumerate(needed)}
-    values = kept.select("record_no", "imdb_id", "rec", *[canonical(rec, k).alias(slot[k]) for k in needed])
+    values = kept.select("record_no", "imdb_id", "rec", *[canonical("rec", k).alias(slot[k]) for k in needed])
 
     def v(key: str):
         return F.col(slot[key])
@@ -324,9 +324,8 @@ def wiki_alt_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def wiki_synonym_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per film record, the canonical fields present after the synonym renames."""
     f = films(parsed(_raw(spark, data_dir)))
-    rec = F.col("rec")
     rows_ = F.array(*[
-        F.when(CANON.present(rec, k), F.struct(F.lit(k).alias("field"), V.json_text(canonical(rec, k)).alias("value_json")))
+        F.when(CANON.present("rec", k), F.struct(F.lit(k).alias("field"), V.json_text(canonical("rec", k)).alias("value_json")))
         for k in CANONICAL_FIELDS
     ])
     return f.select("record_no", F.inline_outer(rows_)).filter(F.col("field").isNotNull())
@@ -353,7 +352,7 @@ def wiki_sparse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
-    k = _kept(spark, data_dir).filter(V.has_value(canonical(F.col("rec"), key)))
+    k = _kept(spark, data_dir).filter(V.has_value(canonical("rec", key)))
     return parse_fields(k).select("record_no", "imdb_id", name)
 
 
@@ -379,7 +378,7 @@ def wiki_running_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _field_texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     k = _kept(spark, data_dir)
-    return k.select("record_no", field_text(F.col("rec"), key).alias("text")).filter(F.col("text").isNotNull())
+    return k.select("record_no", field_text("rec", key).alias("text")).filter(F.col("text").isNotNull())
 
 
 def wiki_box_office_unparsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,15 +413,14 @@ def wiki_running_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language values of kept film records as JSON text (a list is one value)."""
-    return profiling.value_counts_json(_kept(spark, data_dir), canonical(F.col("rec"), "Language"))
+    return profiling.value_counts_json(_kept(spark, data_dir), canonical("rec", "Language"))
 
 
 def wiki_non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film records whose money, date or duration field holds a non-string value."""
     f = films(parsed(_raw(spark, data_dir)))
-    rec = F.col("rec")
     rows_ = F.array(*[
-        F.struct(F.lit(k).alias("field"), canonical(rec, k).alias("value")) for k in PARSED_FIELDS
+        F.struct(F.lit(k).alias("field"), canonical("rec", k).alias("value")) for k in PARSED_FIELDS
     ])
     e = f.select("record_no", F.inline_outer(rows_))
     kind = V.value_kind(F.col("value"))
