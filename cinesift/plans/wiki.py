@@ -176,9 +176,10 @@ def parse_fields(kept: DataFrame) -> DataFrame:
     Four projections -- canonical values, texts, tokens, then typed values --
     so each canonical value, text and token is computed once per row and read
     by the next stage as a column (the planner does not copy an expensive
-    expression into several readers).  The typed values come out of a one-row
-    generator: a filter on them (a date bound, a NULL test) then stays above
-    the parse instead of being pushed below it with the parse copied into it.
+    expression into several readers).  The typed values, computed in generated
+    code, then pass through a one-row generator: a filter on them (a date
+    bound, a NULL test) stays above the parse instead of being pushed below it
+    with the parse copied into it.
     """
     rec = F.col("rec")
     needed = sorted(set(TEXT_FIELDS.values()) | set(PARSED_FIELDS) | set(MOVIE_LIST_FIELDS.values()))
@@ -212,7 +213,9 @@ def parse_fields(kept: DataFrame) -> DataFrame:
     ]
     out += [V.string_array(v(k)).alias(c) for c, k in MOVIE_LIST_FIELDS.items() if c != "director"]
     out += [V.string_array(v("Director")).alias("director")]
-    return tokens.select(rec.alias("rec"), F.inline_outer(F.array(F.struct(*out))))
+    typed = tokens.select(rec.alias("rec"), *out)
+    names = [c for c in typed.columns if c != "rec"]
+    return typed.select("rec", F.inline_outer(F.array(F.struct(*[F.col(c) for c in names]))))
 
 
 def clean_wiki(
