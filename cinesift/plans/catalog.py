@@ -125,7 +125,7 @@ def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_id.filter(F.col("copies") >= 2)
 
 
-# Reference SQL in the DuckDB dialect over the raw tables registered as views
+# SQL (DuckDB dialect) stating the expected result, over the raw tables registered as views
 # under their own names; the tests compare the jobs above with it.
 
 ADULT_OUT_OF_DOMAIN_SQL = """

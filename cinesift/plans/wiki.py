@@ -463,7 +463,7 @@ def wiki_stage_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = count(raw_keys(recs), "raw").unionByName(count(raw_keys(f), "films")).unionByName(count(normal, "normalized"))
     return out.unionByName(keyed).unionByName(kept)
 
-# Reference SQL in the DuckDB dialect over the raw tables registered as views
+# SQL (DuckDB dialect) stating the expected result, over the raw tables registered as views
 # under their own names; the tests compare the jobs above with it.
 
 HEAD_SQL = "SELECT record_no, body FROM wiki_records ORDER BY record_no LIMIT 5"

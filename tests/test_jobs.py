@@ -1,6 +1,6 @@
 """Every job against an independent statement of its result, on the given tables.
 
-Jobs with reference SQL are compared with DuckDB over the same Parquet files;
+Jobs with an SQL statement of their result are compared with DuckDB over the same Parquet files;
 the others with the row-by-row Python versions in ``brute``.  Each runs on the
 sf0.01 tables and on the small ``odd`` tables (nulls, repeats, repeated keys).
 """
@@ -80,7 +80,7 @@ SQL_JOBS = [
 
 
 @pytest.mark.parametrize("job,sql", SQL_JOBS, ids=[j.__name__ for j, _ in SQL_JOBS])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_expected_sql(spark, data_dir, job, sql):
     assert spark_bag(job(spark, data_dir)) == bag(duck(data_dir, sql))
 
 
