@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesift.functions.names import quote
@@ -43,42 +43,40 @@ def late_arrivals(
     df: DataFrame,
     entity: str,
     event_time: str,
-    arrival: str,
-    block_rows: int = 1_000_000,
+    order: Sequence[str],
+    blocks: Sequence[Column],
 ) -> DataFrame:
     """Rows that arrived after an earlier row of the same ``entity`` with a newer ``event_time``.
 
-    Adds ``newest_before`` (the latest ``event_time`` of that entity among rows
-    that arrived earlier) and ``seconds_late`` to each late row.  Rows with a
-    NULL time are never late and do not count as newer.
-
-    Arrival order is cut into blocks of ``block_rows``.  Per (entity, block) a
-    small summary holds the newest time; a window over those summaries gives the
-    newest time of all earlier blocks, and a window inside one (entity, block)
-    adds the earlier rows of the same block.  No window partition is larger than
-    one block, so an entity that holds a large share of the log is spread over
-    many tasks instead of one.
+    ``order`` names the columns giving arrival order; ``blocks`` are
+    expressions that cut that order into consecutive blocks (ordered by their
+    values).  Adds ``newest_before`` (the latest ``event_time`` of that entity
+    among rows that arrived earlier) and ``seconds_late`` to each late row.
+    Rows with a NULL time are never late and do not count as newer.
+
+    Per (entity, block) a small summary holds the newest time; a window over
+    those summaries gives the newest time of all earlier blocks, and a window
+    inside one (entity, block) adds the earlier rows of the same block.  No
+    window partition is larger than one block, so an entity that holds a large
+    share of the log is spread over many tasks instead of one.
     """
-    t, a, e = F.col(quote(event_time)), F.col(quote(arrival)), F.col(quote(entity))
-    rows = df.filter(t.isNotNull()).withColumn("_block", F.floor(a / F.lit(block_rows)))
-    blocks = (
-        rows.groupBy(e.alias(entity), F.col("_block"))
+    t, e = F.col(quote(event_time)), F.col(quote(entity))
+    names = [f"_block{i}" for i in range(len(blocks))]
+    rows = df.filter(t.isNotNull()).withColumns(dict(zip(names, blocks)))
+    before = Window.partitionBy(quote(entity)).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    summary = (
+        rows.groupBy(e.alias(entity), *names)
         .agg(F.max(t).alias("_block_max"))
-        .withColumn(
-            "_before_block",
-            F.max("_block_max").over(
-                Window.partitionBy(quote(entity)).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
+        .withColumn("_before_block", F.max("_block_max").over(before))
         .drop("_block_max")
     )
-    within = Window.partitionBy(quote(entity), "_block").orderBy(quote(arrival)).rowsBetween(
+    within = Window.partitionBy(quote(entity), *names).orderBy(*[quote(c) for c in order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     marked = (
-        rows.join(blocks, [entity, "_block"], "inner")
+        rows.join(summary, [entity, *names], "inner")
         .withColumn("newest_before", F.greatest(F.col("_before_block"), F.max(t).over(within)))
         .filter(t < F.col("newest_before"))
         .withColumn("seconds_late", F.col("newest_before") - t)
     )
-    return marked.drop("_block", "_before_block")
+    return marked.drop(*names, "_before_block")

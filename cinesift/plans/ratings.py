@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import parsing as P
 from cinesift.operators import profiling, reshape, rows
 from cinesift.settings import checkpoint_path, store_path
-from cinesift.sources.positions import with_global_position
+from cinesift.sources.positions import MAX_BROADCAST_FILES, file_offsets, with_file_position
 from cinesift.sources.readers import read_table
 from cinesift.sources.sinks import Target, append_in_batches
 from cinesift.streaming import ratings as stream
@@ -98,12 +98,20 @@ def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that arrived after a newer rating of the same user.
 
     Arrival order is the position in the log (files in path order, rows in file
-    order).  Each late row carries the newest earlier timestamp of its user and
-    how many seconds older it is.
+    order), taken from each row's file and place in it; blocks of a million
+    rows are cut per file.  Only the late rows are numbered with a global
+    position.  Each late row carries the newest earlier timestamp of its user
+    and how many seconds older it is.
     """
-    positioned = with_global_position(_ratings(spark, data_dir), "arrival_no")
-    late = rows.late_arrivals(positioned, "userId", "timestamp", "arrival_no", BATCH_ROWS)
-    return late.select("arrival_no", *COLUMNS, "newest_before", "seconds_late")
+    ratings = _ratings(spark, data_dir)
+    positioned = with_file_position(ratings)
+    blocks = [F.col("_file"), F.floor(F.col("_row") / F.lit(BATCH_ROWS))]
+    late = rows.late_arrivals(positioned, "userId", "timestamp", ["_file", "_row"], blocks)
+    offsets = file_offsets(with_file_position(ratings)).select("_file", "_offset")
+    if len(ratings.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    numbered = late.join(offsets, "_file").withColumn("arrival_no", F.col("_offset") + F.col("_row"))
+    return numbered.select("arrival_no", *COLUMNS, "newest_before", "seconds_late")
 
 
 def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:

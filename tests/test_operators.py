@@ -123,7 +123,8 @@ def brute_late(data):
        st.integers(1, 7))
 def test_late_arrivals_matches_brute_force(spark, data, block):
     df = spark.createDataFrame([(i, u, t) for i, (u, t) in enumerate(data)], "pos bigint, user bigint, ts bigint")
-    got = sorted((r.pos, r.newest_before) for r in rows.late_arrivals(df, "user", "ts", "pos", block).collect())
+    blocks = [F.floor(F.col("pos") / block)]
+    got = sorted((r.pos, r.newest_before) for r in rows.late_arrivals(df, "user", "ts", ["pos"], blocks).collect())
     assert got == brute_late(data)
 
 

@@ -205,3 +205,18 @@ def test_command_line_runs_a_job(spark, sf001, scratch_dir):
 
     main(["catalog_adult_value_counts", sf001, "--show", "0", "--out", f"{scratch_dir}/out"])
     assert spark.read.parquet(f"{scratch_dir}/out").count() > 0
+
+
+def test_late_arrivals_across_files(spark, scratch_dir):
+    from cinesift.plans import ratings as ratings_plan
+
+    folder = f"{scratch_dir}/ratings.parquet"
+    first = [(1, 10, 4.0, 100), (1, 11, 4.0, 300), (2, 10, 3.0, 50)]
+    second = [(1, 12, 2.0, 200), (2, 13, 1.0, 40), (3, 10, 5.0, 10), (1, 14, None, None)]
+    spark.createDataFrame(first, readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{folder}/part=a")
+    spark.createDataFrame(second, readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{folder}/part=b")
+    got = sorted(
+        (r.arrival_no, r.userId, r.timestamp, r.newest_before, r.seconds_late)
+        for r in ratings_plan.ratings_late_arrivals(spark, scratch_dir).collect()
+    )
+    assert got == [(3, 1, 200, 300, 100), (4, 2, 40, 50, 10)]
