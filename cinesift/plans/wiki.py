@@ -244,9 +244,8 @@ def clean_wiki(
     if lost:
         raise ValueError(f"keys needed later are null in at least {threshold:.0%} of film records: {lost}")
     keep = [k for k, ok in verdicts.items() if ok]
-    parsed_fields = parse_fields(kept)
-    normal = records.merge_synonyms(records.fold_keys(F.col("rec"), ALT_TITLE_KEYS, ALT_TITLES), SYNONYM_RENAMES)
-    return parsed_fields.withColumn("rec", F.map_filter(normal, lambda k, v: k.isin(keep)))
+    normal = normalized(parse_fields(kept))
+    return normal.withColumn("rec", F.map_filter("rec", lambda k, v: k.isin(keep)))
 
 
 # ---------------------------------------------------------------------------

@@ -97,6 +97,9 @@ def test_golden_pipeline(spark, scratch_dir):
     first = clean.filter(F.col("record_no") == 1).first()
     assert (first.budget, first.box_office, first.running_time) == (12_000_000.0, 30_000_000.0, 108.0)
     assert first.producers == ["P1", "P2"] and first.writers == ["W"] and first.composers == ["M"]
+    stored_keys = set(first.rec)
+    assert {"Writer(s)", "Producer(s)", "Composer(s)", "Distributor", "Editor(s)"} <= stored_keys
+    assert not stored_keys & {"Written by", "Producer", "Music by", "Distributed by", "Edited by", "Directed by"}
 
     cat, quarantine = catalog.clean_catalog(raw_catalog)
     assert quarantine.count() == 0
