@@ -117,7 +117,8 @@ def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the raw log to the stored ratings table in batches of one million rows."""
     target = Target.files(store_path(spark, data_dir, "ratings"))
-    return append_in_batches(spark, _table_path(data_dir), target, BATCH_ROWS)
+    progress = store_path(spark, data_dir, "ratings_load_progress")
+    return append_in_batches(spark, _table_path(data_dir), target, progress, BATCH_ROWS)
 
 
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinesift.sources.positions import MAX_BROADCAST_FILES
+
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 # Text that pandas' CSV reader treats as missing by default; the catalog export
@@ -41,7 +43,10 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     sizes = items.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return items.join(F.broadcast(offsets.select("_file", "_offset")), "_file").select(
+    offsets = offsets.select("_file", "_offset")
+    if len(files.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    return items.join(offsets, "_file").select(
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("record_no"),
         F.to_json("_item").alias("body"),
     )
@@ -67,8 +72,10 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    keyed = lines.join(F.broadcast(offsets.select("_file", "_start", "_part", "_first", "_offset")),
-                       ["_file", "_start", "_part"])
+    offsets = offsets.select("_file", "_start", "_part", "_first", "_offset")
+    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
+        offsets = F.broadcast(offsets)
+    keyed = lines.join(offsets, ["_file", "_start", "_part"])
     return keyed.select(
         (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("record_no"), "body"
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import bisect
 import math
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -90,6 +91,7 @@ def append_in_batches(
     spark: SparkSession,
     source_path: str,
     target: Target,
+    progress_path: str,
     batch_rows: int = 1_000_000,
     batches_per_job: int | None = None,
 ) -> DataFrame:
@@ -102,11 +104,15 @@ def append_in_batches(
     live in.  Each job counts the rows it wrote and checks them against its
     batches.
 
-    Returns one row per batch: ``batch_no``, ``rows_in_batch``, ``rows_total``
-    and ``elapsed_seconds`` since the load began when the batch's job finished.
-    A rerun appends every row again, as an append should.
+    Progress rows -- ``batch_no``, ``rows_in_batch``, ``rows_total`` and
+    ``elapsed_seconds`` since the load began when the batch's job finished --
+    are appended to a fresh run folder under ``progress_path`` after each
+    group, so the driver never holds more than one group's rows; the run's
+    progress table is returned.  A rerun appends every row again, as an
+    append should, and reports into its own run folder.
     """
     started = time.monotonic()
+    run_path = f"{progress_path.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     source = spark.read.parquet(source_path)
     files = [
         (r["_file"], int(r["_offset"]), int(r["_rows"]))
@@ -117,8 +123,8 @@ def append_in_batches(
     total = sum(n for _, _, n in files)
     n_batches = math.ceil(total / batch_rows) if total else 0
     per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism)
-    reports = []
     running = 0
+    spark.createDataFrame([], BATCH_REPORT_SCHEMA).write.mode("append").parquet(run_path)
     for first in range(0, n_batches, per_job):
         last = min(first + per_job, n_batches)
         lo, hi = first * batch_rows, last * batch_rows
@@ -141,7 +147,9 @@ def append_in_batches(
         if written != sum(sizes):
             raise RuntimeError(f"batches {first + 1}-{last}: wrote {written} rows, expected {sum(sizes)}")
         elapsed = time.monotonic() - started
+        reports = []
         for b, n in zip(range(first + 1, last + 1), sizes):
             running += n
             reports.append((b, n, running, elapsed))
-    return spark.createDataFrame(reports, BATCH_REPORT_SCHEMA)
+        spark.createDataFrame(reports, BATCH_REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(run_path)
+    return spark.read.schema(BATCH_REPORT_SCHEMA).parquet(run_path)

@@ -137,14 +137,17 @@ def test_write_replace_and_batched_append(spark, scratch_dir):
     spark.createDataFrame(rows[:13], readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/a")
     spark.createDataFrame(rows[13:], readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/b")
     target = Target.files(f"{scratch_dir}/stored")
-    report = append_in_batches(spark, f"{src}/*/*.parquet", target, batch_rows=7, batches_per_job=2).orderBy("batch_no").collect()
+    progress = f"{scratch_dir}/progress"
+    report = append_in_batches(spark, f"{src}/*/*.parquet", target, progress, batch_rows=7, batches_per_job=2)
+    report = report.orderBy("batch_no").collect()
     assert [(r.batch_no, r.rows_in_batch, r.rows_total) for r in report] == [
         (1, 7, 7), (2, 7, 14), (3, 7, 21), (4, 7, 28), (5, 2, 30)
     ]
     assert all(a.elapsed_seconds <= b.elapsed_seconds for a, b in zip(report, report[1:]))
     stored = read_stored(spark, target)
     assert sorted(tuple(r) for r in stored.collect()) == sorted(rows)
-    append_in_batches(spark, f"{src}/*/*.parquet", target, batch_rows=7)
+    second = append_in_batches(spark, f"{src}/*/*.parquet", target, progress, batch_rows=7)
+    assert second.count() == 5
     assert read_stored(spark, target).count() == 60
 
     replaced = Target.files(f"{scratch_dir}/replaced")
