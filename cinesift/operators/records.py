@@ -350,13 +350,14 @@ def discover_keys(df: DataFrame, rec: str = "rec", order: str = "record_no", lim
     return [r["key"] for r in rows]
 
 
-def unique_column_names(keys: Sequence[str]) -> list[str]:
+def unique_column_names(keys: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:
     """Column names for keys, made unique without regard to case.
 
     Spark resolves names case-insensitively by default, so ``Release Date`` and
     ``Release date`` would clash; later ones get a ``#2``, ``#3`` suffix.
+    ``reserved`` names (the order column) count as already taken.
     """
-    taken: set[str] = set()
+    taken: set[str] = {r.lower() for r in reserved}
     out = []
     for k in keys:
         name, n = k, 1
@@ -381,6 +382,6 @@ def records_to_table(
     """
     if keys is None:
         keys = discover_keys(df, rec, order)
-    names = unique_column_names(keys)
+    names = unique_column_names(keys, reserved=[order])
     cols = [V.sql_value(F.col(rec)[k]).alias(n) for k, n in zip(keys, names)]
     return df.select(F.col(order), *cols)
