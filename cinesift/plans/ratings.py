@@ -23,6 +23,9 @@ TABLE = "ratings"
 COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 BATCH_ROWS = 1_000_000
 QUANTILE_ACCURACY = 10_000
+# Version of the streaming plans.  A stream restarts from its checkpoint only if
+# the plan is unchanged, so a changed plan gets new table and checkpoint folders.
+STREAM_VERSION = "v1"
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +126,19 @@ def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the log as a restartable stream; returns the stored table."""
-    target = store_path(spark, data_dir, "ratings_stream")
+    name = f"ratings_stream_{STREAM_VERSION}"
+    target = store_path(spark, data_dir, name)
     src = stream.read_rating_stream(spark, _table_path(data_dir))
-    stream.stream_load(src, target, checkpoint_path(spark, data_dir, "ratings_stream"))
+    stream.stream_load(src, target, checkpoint_path(spark, data_dir, name))
     return spark.read.schema(src.schema).parquet(target).select(*COLUMNS)
 
 
 def ratings_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (movieId, rating) counts kept up to date while the log streams in."""
-    target = store_path(spark, data_dir, "rating_counts_stream")
+    name = f"rating_counts_stream_{STREAM_VERSION}"
+    target = store_path(spark, data_dir, name)
     src = stream.read_rating_stream(spark, _table_path(data_dir))
-    stream.stream_counts(src, ["movieId", "rating"], target, checkpoint_path(spark, data_dir, "rating_counts_stream"))
+    stream.stream_counts(src, ["movieId", "rating"], target, checkpoint_path(spark, data_dir, name))
     return stream.latest_counts(spark, target, ["movieId", "rating"]).select(
         "movieId", "rating", F.col("n").cast("bigint")
     )
