@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.sources.readers import RATINGS_SCHEMA
+from cinesift.sources.sinks import Target, write_append
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -50,6 +51,29 @@ def stream_load(stream: DataFrame, target: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def stream_append(stream: DataFrame, target: Target, checkpoint: str) -> None:
+    """Appends every stream row to ``target``: a Parquet folder or a JDBC table.
+
+    Parquet goes through the exactly-once file sink (:func:`stream_load`).  A
+    JDBC table is written per micro-batch with ``foreachBatch``; a batch that
+    fails midway is replayed, so JDBC delivery is at-least-once.
+    """
+    if target.kind == "parquet":
+        stream_load(stream, target.location, checkpoint)
+        return
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        write_append(batch, target)
+
+    q = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
 def _epoch_writer(target: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         (

@@ -226,3 +226,13 @@ def test_late_arrivals_across_files(spark, scratch_dir):
         for r in ratings_plan.ratings_late_arrivals(spark, scratch_dir).collect()
     )
     assert got == [(3, 1, 200, 300, 100), (4, 2, 40, 50, 10)]
+
+
+def test_stream_append_to_files(spark, scratch_dir):
+    src = f"{scratch_dir}/incoming"
+    rows = [(1, 10, 4.0, 100), (2, 11, 3.5, 101)]
+    spark.createDataFrame(rows, readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/1")
+    target = Target.files(f"{scratch_dir}/stored")
+    for _ in range(2):
+        stream.stream_append(stream.read_rating_stream(spark, f"{src}/*"), target, f"{scratch_dir}/ck")
+    assert sorted(tuple(r) for r in read_stored(spark, target).collect()) == rows
