@@ -7,9 +7,10 @@ a profile of a huge table moves only per-partition summaries.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,30 +103,91 @@ def constant_columns(df: DataFrame, name: str = "column_name") -> DataFrame:
     return one.select(F.inline(flags)).filter("_constant").select(name)
 
 
-def describe_column(df: DataFrame, col: str) -> DataFrame:
-    """Count, mean, sample std, min, exact interpolated quartiles and max of ``col``.
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], partitions: int | None = None) -> list:
+    """Exact quantiles with linear interpolation (position ``p * (n - 1)``), for any cardinality.
 
-    ``percentile`` keeps a value -> frequency map per partial aggregate, so on a
-    low-cardinality column (star ratings) the exact quartiles cost almost nothing.
+    The values are reduced to ``(value, count)`` first, so a value that holds a
+    large share of the rows is one row.  Those are range-partitioned by value
+    and written to the shared checkpoint folder; one small aggregate gives each
+    partition's row count (one row per partition to the driver), and each
+    needed rank is then picked inside its own partition with a window over
+    that partition only.  Only the picked values reach the driver.
     """
+    from cinesift.settings import cut_lineage
+
+    spark = df.sparkSession
     c = F.col(quote(col))
-    q = F.percentile(c, [0.25, 0.5, 0.75])
-    one = df.filter(c.isNotNull()).agg(
-        F.count(c).alias("count"),
-        F.avg(c).alias("mean"),
-        F.stddev_samp(c).alias("std"),
-        F.min(c).alias("min"),
-        q.alias("_q"),
-        F.max(c).alias("max"),
+    counts = df.filter(c.isNotNull()).groupBy(c.cast("double").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    parts_n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = cut_lineage(counts.repartitionByRange(parts_n, "v").withColumn("part", F.spark_partition_id()))
+    sizes = {r["part"]: r["rows"] for r in ranged.groupBy("part").agg(F.sum("n").alias("rows")).collect()}
+    total = sum(sizes.values())
+    if total == 0:
+        return [None for _ in probs]
+    starts, acc = {}, 0
+    for part in sorted(sizes):
+        starts[part] = acc
+        acc += sizes[part]
+
+    def locate(rank: int) -> tuple[int, int]:
+        part = max(p for p in starts if starts[p] <= rank)
+        return part, rank - starts[part]
+
+    ranks = set()
+    for p in probs:
+        pos = p * (total - 1)
+        ranks |= {math.floor(pos), math.ceil(pos)}
+    wanted = {r: locate(r) for r in ranks}
+    upto = F.sum("n").over(Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    cond = F.lit(False)
+    for part, local in wanted.values():
+        cond = cond | ((F.col("part") == part) & (F.col("_upto") - F.col("n") <= local) & (F.col("_upto") > local))
+    needed_parts = sorted({part for part, _ in wanted.values()})
+    picked = (
+        ranged.filter(F.col("part").isin(needed_parts)).withColumn("_upto", upto).filter(cond)
+        .select("part", "v", "n", "_upto").collect()
     )
+    by_rank = {}
+    for r, (part, local) in wanted.items():
+        for row in picked:
+            if row["part"] == part and row["_upto"] - row["n"] <= local < row["_upto"]:
+                by_rank[r] = row["v"]
+    out = []
+    for p in probs:
+        pos = p * (total - 1)
+        lo, hi = by_rank[math.floor(pos)], by_rank[math.ceil(pos)]
+        out.append(lo + (pos - math.floor(pos)) * (hi - lo))
+    return out
+
+
+def describe_column(df: DataFrame, col: str, many_values: bool = False) -> DataFrame:
+    """Count, mean, sample std, min, exact interpolated quartiles and max of ``col``.
+
+    By default the quartiles come from ``percentile``, whose partial
+    aggregates keep a value -> frequency map: almost free on a low-cardinality
+    column such as star ratings.  With ``many_values`` they come from
+    :func:`exact_quantiles`, whose memory does not grow with the number of
+    distinct values.
+    """
+    c = F.col(quote(col))
+    src = df.filter(c.isNotNull())
+    aggs = [F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
+            F.min(c).alias("min"), F.max(c).alias("max")]
+    if many_values:
+        q25, q50, q75 = exact_quantiles(src, col, [0.25, 0.5, 0.75])
+        quartiles = [F.lit(q25).cast("double"), F.lit(q50).cast("double"), F.lit(q75).cast("double")]
+        one = src.agg(*aggs)
+    else:
+        one = src.agg(*aggs, F.percentile(c, [0.25, 0.5, 0.75]).alias("_q"))
+        quartiles = [F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]]
     return one.select(
         "count",
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        quartiles[0].alias("q25"),
+        quartiles[1].alias("q50"),
+        quartiles[2].alias("q75"),
         "max",
     )
 

@@ -150,3 +150,22 @@ def test_row_counts_and_schema(spark):
     out = {r.stage: r.records for r in profiling.row_counts({"all": df, "even": df.filter("id % 2 = 0")}).collect()}
     assert out == {"all": 10, "even": 5}
     assert [tuple(r) for r in profiling.schema_profile(df).collect()] == [("id", "bigint")]
+
+
+def test_describe_many_values_matches(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
+    r = profiling.describe_column(df, "v", many_values=True).first()
+    assert (r["count"], r.q25, r.q50, r.q75) == (4, 1.75, 2.5, 4.75)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
+       st.integers(1, 5))
+def test_exact_quantiles_match_sorting(spark, values, parts):
+    import numpy as np
+
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = profiling.exact_quantiles(df, "v", probs, partitions=parts)
+    want = [float(np.percentile(values, p * 100, method="linear")) for p in probs]
+    assert got == pytest.approx(want, rel=1e-12, abs=1e-9)
