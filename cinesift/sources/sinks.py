@@ -78,6 +78,18 @@ def write_append(df: DataFrame, target: Target, batch_size: int | None = None) -
     return int(obs.get["rows"])
 
 
+def load_metrics(df: DataFrame, target: Target, mode: str = "append") -> DataFrame:
+    """Writes ``df`` to ``target`` and returns one row: ``rows_loaded`` and ``elapsed_seconds``.
+
+    The row count is observed during the write itself, so the data is read once.
+    """
+    started = time.monotonic()
+    rows = write_append(df, target) if mode == "append" else write_replace(df, target)
+    return df.sparkSession.createDataFrame(
+        [(rows, time.monotonic() - started)], "rows_loaded bigint, elapsed_seconds double"
+    )
+
+
 def read_stored(spark: SparkSession, target: Target) -> DataFrame:
     if target.kind == "parquet":
         return spark.read.parquet(target.location)

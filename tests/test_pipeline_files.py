@@ -236,3 +236,14 @@ def test_stream_append_to_files(spark, scratch_dir):
     for _ in range(2):
         stream.stream_append(stream.read_rating_stream(spark, f"{src}/*"), target, f"{scratch_dir}/ck")
     assert sorted(tuple(r) for r in read_stored(spark, target).collect()) == rows
+
+
+def test_load_metrics(spark, scratch_dir):
+    from cinesift.sources.sinks import load_metrics
+
+    target = Target.files(f"{scratch_dir}/loaded")
+    df = spark.range(12).selectExpr("id AS userId")
+    first = load_metrics(df, target).first()
+    assert first.rows_loaded == 12 and first.elapsed_seconds >= 0
+    assert load_metrics(df, target, mode="replace").first().rows_loaded == 12
+    assert read_stored(spark, target).count() == 12
