@@ -455,7 +455,7 @@ def wiki_stage_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def raw_keys(df: DataFrame) -> DataFrame:
         return df.select(F.explode_outer(F.map_keys("rec")).alias("key"))
 
-    density = key_density(kept_films(_raw(spark, data_dir)))
+    density = key_density(deduplicated(f))
     keyed = density.agg(F.count(F.lit(1)).alias("keys")).select(F.lit("keyed").alias("stage"), "keys")
     kept = density.agg(F.count_if("kept").alias("keys")).select(F.lit("kept").alias("stage"), "keys")
     normal = CANON.exploded_presence(f)
