@@ -22,6 +22,8 @@ from cinesift.streaming import ratings as stream
 TABLE = "ratings"
 COLUMNS = ["userId", "movieId", "rating", "timestamp"]
 BATCH_ROWS = 1_000_000
+# Rows per block when late arrivals are searched; bounds every window partition.
+LATE_BLOCK_ROWS = 1_000_000
 QUANTILE_ACCURACY = 10_000
 # Version of the streaming plans.  A stream restarts from its checkpoint only if
 # the plan is unchanged, so a changed plan gets new table and checkpoint folders.
@@ -108,7 +110,7 @@ def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ratings = _ratings(spark, data_dir)
     positioned = with_file_position(ratings)
-    blocks = [F.col("_file"), F.floor(F.col("_row") / F.lit(BATCH_ROWS))]
+    blocks = [F.col("_file"), F.floor(F.col("_row") / F.lit(LATE_BLOCK_ROWS))]
     late = rows.late_arrivals(positioned, "userId", "timestamp", ["_file", "_row"], blocks)
     offsets = file_offsets(with_file_position(ratings)).select("_file", "_offset")
     if len(ratings.inputFiles()) <= MAX_BROADCAST_FILES:
