@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import exact_dedup, packing, simhash, toxicity
+from cinesift.llm import exact_dedup, line_dedup, packing, simhash, toxicity
 
 #: A document with at least this score counts as toxic.
 TOXIC = 0.7
@@ -23,6 +23,12 @@ def _hex(column: str) -> F.Column:
     return F.lower(F.hex(column))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drops lines that a document with a smaller id already holds; reports a checksum of what stays."""
+    found = line_dedup.dedup_lines(read(spark, data_dir, "documents"), line_dedup.new_runs(spark))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups documents whose SimHash fingerprints over 4-word shingles differ in at most 4 bits."""
     groups = simhash.near_groups(read(spark, data_dir, "documents"), words=4, radius=4)
