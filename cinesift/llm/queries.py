@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import exact_dedup, line_dedup, packing, simhash, toxicity
+from cinesift.llm import exact_dedup, line_dedup, main_text, neighbours, packing, sharding, simhash, toxicity
 
 #: A document with at least this score counts as toxic.
 TOXIC = 0.7
@@ -57,6 +57,25 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds the 20 nearest embeddings of every twentieth one."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.search(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deals all documents out to 8 shards of near equal bytes."""
+    placed = sharding.shard_by_size(read(spark, data_dir, "documents"), 8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts the main text of every web page."""
+    return main_text.extract(read(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Packs all documents into sequences of 1,024 tokens, with a checksum of each piece's ids."""
     vocabulary = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
