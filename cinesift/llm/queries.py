@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import exact_dedup, line_dedup, main_text, neighbours, packing, sharding, simhash, toxicity
+from cinesift.llm import exact_dedup, line_dedup, main_text, neighbours, packing, pieces, sharding, simhash, toxicity
 
 #: A document with at least this score counts as toxic.
 TOXIC = 0.7
@@ -87,3 +87,16 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds documents whose texts are equal but for white space, and which of each group stays."""
     found = exact_dedup.dedup_texts(read(spark, data_dir, "documents"), exact_dedup.new_index(spark))
     return found.withColumn("digest", _hex("digest")).withColumnRenamed("digest", "text_sha256")
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Encodes every document into SentencePiece tokens, and checks that decoding gives the text back."""
+    model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    text = F.coalesce("text", F.lit(""))
+    tokens = read(spark, data_dir, "documents").select("doc_id", text.alias("text"), pieces.encode(text, model).alias("ids"))
+    return tokens.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_ids"),
+        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
+    )
