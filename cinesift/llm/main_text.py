@@ -141,7 +141,9 @@ def text_features(block: Block) -> tuple[float, ...]:
     return (1.0, min(np.log2(words), 8.0) / 4, min(1.0, block.linked / size), float(block.text[-1] in ".!?:;\"'"), min(1.0, size / words / 20))
 
 
-#: Examples that the training starts from, so that any table gives a usable classifier: label and features.
+#: Examples that the training starts from, so that few or odd pages still give a usable classifier: label and
+#: features.  Each weighs as much as ``PRIOR_BLOCKS`` blocks of the pages.
+PRIOR_BLOCKS = 50.0
 PRIOR = [(1, (1.0, 1.5, 0.0, 1.0, 0.3)), (1, (1.0, 1.0, 0.0, 1.0, 0.3)), (0, (1.0, 0.0, 1.0, 0.0, 0.3)), (0, (1.0, 0.5, 1.0, 0.0, 0.3))]
 
 
@@ -158,7 +160,7 @@ def train(pages: DataFrame, most_pages: int = 2000) -> np.ndarray:
     sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
     summed = sample.select(F.explode(examples("html")).alias("row")).groupBy("row").count().toPandas()
     rows = np.array([[label, *values] for label, values in PRIOR] + [list(r) for r in summed["row"]])
-    count = np.append(np.ones(len(PRIOR)), summed["count"].to_numpy(float))
+    count = np.append(np.full(len(PRIOR), PRIOR_BLOCKS), summed["count"].to_numpy(float))
     for label in (0, 1):  # both labels weigh the same
         count[rows[:, 0] == label] /= count[rows[:, 0] == label].sum()
     inputs, labels = rows[:, 1:], rows[:, 0]

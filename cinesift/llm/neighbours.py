@@ -51,6 +51,8 @@ class Router:
 
     def parts(self, vectors: np.ndarray, most: int) -> np.ndarray:
         """The ``most`` most probable parts of each vector, best first."""
+        if len(self.bias) == 1:
+            return np.zeros((len(vectors), 1), int)
         return np.argsort(-(vectors @ self.weights + self.bias), axis=1, kind="stable")[:, :most]
 
 
@@ -127,7 +129,7 @@ def fit(vectors: DataFrame, how: Index = Index()) -> Router:
     """Learns the parts from a sample of ``vectors``, drawn by hashed id."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(how.sample).select("vector").toPandas()
     if len(rows) < 4 * how.parts:
-        return Router(np.zeros((len(rows["vector"].iloc[0]) if len(rows) else 1, 1)), np.zeros(1), 1)
+        return Router(np.empty(0), np.zeros(1), 1)  # too few to cut: one part
     sample = np.stack(rows["vector"].to_numpy())
     graph = _graph(vectors.sparkSession, sample, how.links)
     part = balanced_parts(sample, graph, how.parts)

@@ -122,6 +122,8 @@ def learn(docs: DataFrame, labels: DataFrame, how: Learning = Learning()) -> Mod
     found = (
         samples.repartition(1).sortWithinPartitions(order, "doc_id").mapInPandas(train, "id long, weight double")
     ).toPandas()
+    if found.empty:
+        return Model(np.empty(0, np.int64), np.empty(0), 0.0)
     found = found.sort_values("id")
     return Model(found["id"].to_numpy()[1:], found["weight"].to_numpy()[1:], float(found["weight"].iloc[0]))
 
