@@ -31,7 +31,7 @@ WS = r"[\t\n\x0B\f\r\x1C-\x1F \x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\
 # A dollar range: from the first "$" to the last hyphen, en dash or em dash that
 # is not followed by a lower-case letter.  It is replaced by a lone "$", keeping
 # the upper end of "$1.2-1.5 million".
-RANGE_SPAN = r"(?d)\$.*[-\x{2014}\x{2013}](?![a-z])"
+RANGE_SPAN = r"(?d)\$.*[-–—](?![a-z])"
 
 # Citation marks such as "[12]" and the white space after them.
 CITATION = r"\[[0-9]+\]" + WS + "*"
@@ -46,9 +46,9 @@ MONEY_GROUPED = r"\$" + WS + r"*[0-9]{1,3}(?:[,.][0-9]{3})+(?!" + WS + r"[mb]ill
 _CI = "(?iu)"
 MONEY_TOKEN = _CI + "(?:" + MONEY_SCALED + ")|(?:" + MONEY_GROUPED + ")"
 
-_MILLIONS = _CI + r"^\$" + WS + r"*[0-9]+\.?[0-9]*" + WS + r"*milli?on"
-_BILLIONS = _CI + r"^\$" + WS + r"*[0-9]+\.?[0-9]*" + WS + r"*billi?on"
-_GROUPED = _CI + "^" + MONEY_GROUPED
+# Of a money token: its digits with their separators, and the first letter of its unit.
+MONEY_NUMBER = "[0-9][0-9,.]*"
+MONEY_UNIT = _CI + "([mb])ill"
 
 
 def collapse_range(text: Column) -> Column:
@@ -77,13 +77,9 @@ def parse_money(token: Column) -> Column:
     ``$21.5 million`` -> 21500000, ``$1,234,567`` -> 1234567, ``$1.234`` -> 1.234.
     A token that does not read as a number (``$1.234.567``) gives NULL.
     """
-    scaled_number = F.regexp_replace(token, F.lit(r"\$|" + WS + "|[a-zA-Z]"), F.lit("")).try_cast("double")
-    grouped_number = F.regexp_replace(token, F.lit(r"[$,]|" + WS), F.lit("")).try_cast("double")
-    return (
-        F.when(token.rlike(_MILLIONS), scaled_number * F.lit(1e6))
-        .when(token.rlike(_BILLIONS), scaled_number * F.lit(1e9))
-        .when(token.rlike(_GROUPED), grouped_number)
-    )
+    number = F.replace(F.regexp_substr(token, F.lit(MONEY_NUMBER)), F.lit(",")).try_cast("double")
+    unit = F.lower(F.regexp_extract(token, MONEY_UNIT, 1))
+    return number * F.when(unit == "m", 1e6).when(unit == "b", 1e9).otherwise(1.0)
 
 
 def money_text(text: Column, citations: bool = False) -> Column:

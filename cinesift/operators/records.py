@@ -16,10 +16,6 @@ from cinesift.functions import values as V
 
 RECORD_TYPE = "map<string,variant>"
 
-# Upper bound on the number of distinct keys brought to the driver when a
-# wide table is built from records; far above any real infobox vocabulary.
-MAX_KEYS = 20_000
-
 
 def parse_records(df: DataFrame, body: str = "body", order: str = "record_no") -> DataFrame:
     """JSON object text to ``(order, rec map<string, variant>)``; other columns are dropped.
@@ -334,20 +330,17 @@ def key_null_counts(df: DataFrame, rec: str = "rec") -> DataFrame:
     )
 
 
-def discover_keys(df: DataFrame, rec: str = "rec", order: str = "record_no", limit: int = MAX_KEYS) -> list[str]:
+def discover_keys(df: DataFrame, rec: str = "rec", order: str = "record_no") -> list[str]:
     """Distinct keys in first-appearance order (record order, then position in the record).
 
-    Only key names reach the driver, and their number is checked against ``limit``.
+    Only key names reach the driver: each becomes a column, so a table's schema bounds them.
     """
     firsts = (
         df.select(F.col(order), F.posexplode(F.map_keys(F.col(rec))).alias("pos", "key"))
         .groupBy("key")
         .agg(F.min(F.struct(F.col(order), F.col("pos"))).alias("first"))
     )
-    rows = firsts.orderBy("first").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct keys; pass the keys explicitly")
-    return [r["key"] for r in rows]
+    return [r["key"] for r in firsts.orderBy("first").select("key").collect()]
 
 
 def unique_column_names(keys: Sequence[str], reserved: Sequence[str] = ()) -> list[str]:

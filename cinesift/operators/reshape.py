@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from cinesift.functions.names import quote
 
-# Upper bound on distinct pivot values brought to the driver.
-MAX_PIVOT_VALUES = 1_000
-
 
 def group_count(df: DataFrame, keys: Sequence[str], col: str, name: str = "count") -> DataFrame:
     """Non-null ``col`` per key combination; rows with a NULL key are dropped."""
@@ -27,12 +24,10 @@ def value_label(v: object) -> str:
     return str(v)
 
 
-def pivot_values(df: DataFrame, column: str, limit: int = MAX_PIVOT_VALUES) -> list:
-    """Distinct non-null values of ``column``, ascending; their number is checked."""
+def pivot_values(df: DataFrame, column: str) -> list:
+    """Distinct non-null values of ``column``, ascending; each becomes a column of the pivot."""
     c = F.col(quote(column))
-    rows = df.filter(c.isNotNull()).select(c.alias("v")).distinct().orderBy("v").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values in {column!r}; pass values explicitly")
+    rows = df.filter(c.isNotNull()).select(c.alias("v")).distinct().orderBy("v").collect()
     return [r["v"] for r in rows]
 
 

@@ -42,9 +42,8 @@ MOVIE_COLUMNS = [
 
 def joined_sources(wiki_clean: DataFrame, catalog_clean: DataFrame) -> DataFrame:
     """All pairs of clean wiki film and clean catalog line sharing an imdb id."""
-    w = wiki_clean.drop("rec")
     c = catalog_clean.withColumnRenamed("id", "kaggle_id")
-    return reconcile.join_sources(w, c, "imdb_id", ("_wiki", "_kaggle"))
+    return reconcile.join_sources(wiki_clean.drop("rec"), c, "imdb_id", ("_wiki", "_kaggle"))
 
 
 def false_match(pairs: DataFrame):
@@ -67,7 +66,9 @@ def build_movies(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    wiki = wiki_plan.clean_wiki(read_table(spark, data_dir, wiki_plan.TABLE))
+    raw = read_table(spark, data_dir, wiki_plan.TABLE)
+    wiki_plan.check_keys(wiki_plan.dense_keys(raw))
+    wiki = wiki_plan.typed_films(raw)
     clean, _ = catalog_plan.clean_catalog(read_table(spark, data_dir, catalog_plan.TABLE))
     return joined_sources(wiki, clean)
 

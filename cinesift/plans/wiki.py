@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cinesift.functions import parsing as P
 from cinesift.functions import values as V
 from cinesift.operators import cleaning, profiling, records, rows
-from cinesift.settings import cut_lineage, store_path
+from cinesift.settings import store_path
 from cinesift.sources.readers import read_table
 from cinesift.sources.sinks import Target, write_replace
 
@@ -132,7 +132,7 @@ def imdb_id(rec) -> F.Column:
 
 def deduplicated(recs: DataFrame) -> DataFrame:
     """The first record (smallest ``record_no``) per imdb id; a NULL id is one group."""
-    keyed = recs.withColumn("imdb_id", imdb_id(F.col("rec")))
+    keyed = recs if "imdb_id" in recs.columns else recs.withColumn("imdb_id", imdb_id(F.col("rec")))
     return cleaning.dedupe_keep_first(keyed.select("record_no", "imdb_id", "rec"), ["imdb_id"], "record_no")
 
 
@@ -146,6 +146,13 @@ def kept_films(raw: DataFrame) -> DataFrame:
     return deduplicated(films(parsed(raw)))
 
 
+def presence_only(recs: DataFrame) -> DataFrame:
+    """Keyed records with every value cut down to whether it is JSON null, for counting keys."""
+    held, null = (F.parse_json(F.lit(value)) for value in ("1", "null"))
+    marks = F.transform_values("rec", lambda k, v: F.when(V.has_value(v), held).otherwise(null))
+    return recs.select("record_no", imdb_id(F.col("rec")).alias("imdb_id"), marks.alias("rec"))
+
+
 def canonical_key_rows(kept: DataFrame, with_imdb_id: bool = True) -> DataFrame:
     """``(key, value)`` per canonical key of each record, plus one marker row per record."""
     extra = []
@@ -166,10 +173,6 @@ def key_density(kept: DataFrame, threshold: float = KEY_NULL_SHARE) -> DataFrame
     )
 
 
-def field_text(rec: str, key: str):
-    return V.list_to_text(canonical(rec, key))
-
-
 def parse_fields(kept: DataFrame) -> DataFrame:
     """Typed columns from the kept records; ``rec`` stays for later steps.
 
@@ -218,34 +221,39 @@ def parse_fields(kept: DataFrame) -> DataFrame:
     return typed.select("rec", F.inline_outer(F.array(F.struct(*[F.col(c) for c in names]))))
 
 
-def clean_wiki(
-    raw: DataFrame,
-    required: list[str] = REQUIRED_KEYS,
-    threshold: float = KEY_NULL_SHARE,
-) -> DataFrame:
-    """Raw dump to one clean row per film.
-
-    The deduplicated records are checkpointed (lineage cut in the shared
-    checkpoint folder) because both the key-density profile and the parse read
-    them.  Only per-key counts reach the driver, where the sparse-key rule is
-    applied.  A required key that the
-    density rule would drop is an error, not a silent NULL column.  The typed
-    columns are read from the raw records through :data:`CANON`; ``rec`` holds
-    the normalized record restricted to the kept keys, and costs nothing for
-    consumers that do not select it.
+def dense_keys(raw: DataFrame, threshold: float = KEY_NULL_SHARE) -> set[str]:
+    """Canonical keys of the kept film records that are null in less than ``threshold`` of them.
+
+    Only these reach the driver; records hold each in more than one of ten, so
+    their number is bounded by the size of a record, not by the dump.
+    """
+    density = key_density(deduplicated(presence_only(films(parsed(raw)))), threshold)
+    return {r["key"] for r in density.where("kept").select("key").collect()}
+
+
+def check_keys(dense: set[str], required: list[str] = REQUIRED_KEYS) -> None:
+    """Fails when a key that later steps need is too sparse; a dump without films passes."""
+    lost = [k for k in required if k not in dense]
+    if dense and lost:
+        raise ValueError(f"keys needed later are null in too many film records: {lost}")
+
+
+def typed_films(raw: DataFrame) -> DataFrame:
+    """One row of typed columns per film.
+
+    Fields are parsed before records are deduplicated, so the shuffle carries
+    the columns that a job goes on to use instead of whole records.
     """
-    kept = cut_lineage(kept_films(raw))
-    counts = records.key_counts(canonical_key_rows(kept)).limit(records.MAX_KEYS + 2).collect()
-    if len(counts) > records.MAX_KEYS + 1:
-        raise ValueError(f"more than {records.MAX_KEYS} distinct keys in the film records")
-    n = next((r["present_count"] for r in counts if r["key"] is None), 0)
-    verdicts = {r["key"]: (n - r["non_null_count"]) < threshold * n for r in counts if r["key"] is not None}
-    lost = [k for k in required if not verdicts.get(k, False)]
-    if lost:
-        raise ValueError(f"keys needed later are null in at least {threshold:.0%} of film records: {lost}")
-    keep = [k for k, ok in verdicts.items() if ok]
-    normal = normalized(parse_fields(kept))
-    return normal.withColumn("rec", F.map_filter("rec", lambda k, v: k.isin(keep)))
+    keyed = films(parsed(raw)).withColumn("imdb_id", imdb_id(F.col("rec")))
+    return cleaning.dedupe_keep_first(parse_fields(keyed).drop("rec"), ["imdb_id"], "record_no")
+
+
+def clean_wiki(raw: DataFrame, required: list[str] = REQUIRED_KEYS, threshold: float = KEY_NULL_SHARE) -> DataFrame:
+    """Raw dump to one clean row per film: typed columns, and ``rec``, the normalized record without sparse keys."""
+    dense = dense_keys(raw, threshold)
+    check_keys(dense, required)
+    normal = normalized(parse_fields(kept_films(raw)))
+    return normal.withColumn("rec", F.map_filter("rec", lambda k, v: k.isin(sorted(dense))))
 
 
 # ---------------------------------------------------------------------------
@@ -344,43 +352,47 @@ def wiki_dedupe_imdb(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.group_sizes(f, ["imdb_id"], "record_no").select("imdb_id", "record_no", "n_records")
 
 
-def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kept_films(_raw(spark, data_dir))
-
-
 def wiki_sparse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key of the kept film records: null count, row count and whether it is kept."""
-    return key_density(_kept(spark, data_dir))
+    return key_density(deduplicated(presence_only(films(parsed(_raw(spark, data_dir))))))
+
+
+def _first_values(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
+    """One field of each kept film record: ``record_no, imdb_id, value``; only that field is shuffled."""
+    f = films(parsed(_raw(spark, data_dir)))
+    one = f.select("record_no", imdb_id(F.col("rec")).alias("imdb_id"), canonical("rec", key).alias("value"))
+    return cleaning.dedupe_keep_first(one, ["imdb_id"], "record_no")
 
 
-def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str) -> DataFrame:
-    k = _kept(spark, data_dir).filter(V.has_value(canonical("rec", key)))
-    return parse_fields(k).select("record_no", "imdb_id", name)
+def _parsed_field(spark: SparkSession, data_dir: str, key: str, name: str, parse) -> DataFrame:
+    held = _first_values(spark, data_dir, key).filter(V.has_value(F.col("value")))
+    texts = held.select("record_no", "imdb_id", V.list_to_text(F.col("value")).alias("text"))
+    return texts.select("record_no", "imdb_id", parse(F.col("text")).alias(name))
 
 
 def wiki_box_office_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box office in dollars per kept film record that has one."""
-    return _parsed_field(spark, data_dir, "Box office", "box_office")
+    return _parsed_field(spark, data_dir, "Box office", "box_office", P.parse_money_text)
 
 
 def wiki_budget_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget in dollars per kept film record that has one (citation marks ignored)."""
-    return _parsed_field(spark, data_dir, "Budget", "budget")
+    return _parsed_field(spark, data_dir, "Budget", "budget", lambda t: P.parse_money_text(t, citations=True))
 
 
 def wiki_release_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release date per kept film record that has one."""
-    return _parsed_field(spark, data_dir, "Release date", "release_date")
+    return _parsed_field(spark, data_dir, "Release date", "release_date", P.parse_mixed_date)
 
 
 def wiki_running_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running time in minutes per kept film record that has one (0 when unreadable)."""
-    return _parsed_field(spark, data_dir, "Running time", "running_time")
+    return _parsed_field(spark, data_dir, "Running time", "running_time", lambda t: P.parse_duration(F.coalesce(t, F.lit(""))))
 
 
 def _field_texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    k = _kept(spark, data_dir)
-    return k.select("record_no", field_text("rec", key).alias("text")).filter(F.col("text").isNotNull())
+    values = _first_values(spark, data_dir, key)
+    return values.select("record_no", V.list_to_text(F.col("value")).alias("text")).filter(F.col("text").isNotNull())
 
 
 def wiki_box_office_unparsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,7 +427,7 @@ def wiki_running_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_language_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language values of kept film records as JSON text (a list is one value)."""
-    return profiling.value_counts_json(_kept(spark, data_dir), canonical("rec", "Language"))
+    return profiling.value_counts_json(_first_values(spark, data_dir, "Language"), F.col("value"))
 
 
 def wiki_non_string_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,7 +467,7 @@ def wiki_stage_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     def raw_keys(df: DataFrame) -> DataFrame:
         return df.select(F.explode_outer(F.map_keys("rec")).alias("key"))
 
-    density = key_density(deduplicated(f))
+    density = key_density(deduplicated(presence_only(f)))
     keyed = density.agg(F.count(F.lit(1)).alias("keys")).select(F.lit("keyed").alias("stage"), "keys")
     kept = density.agg(F.count_if("kept").alias("keys")).select(F.lit("kept").alias("stage"), "keys")
     normal = CANON.exploded_presence(f)

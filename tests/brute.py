@@ -21,18 +21,26 @@ ALT = [
     "Polish", "Revised Romanization", "Romanized", "Russian", "Simplified", "Traditional",
     "Yiddish",
 ]
-RENAMES = [
-    ("Adaptation by", "Writer(s)"), ("Country of origin", "Country"), ("Directed by", "Director"),
-    ("Distributed by", "Distributor"), ("Edited by", "Editor(s)"), ("Length", "Running time"),
-    ("Original release", "Release date"), ("Music by", "Composer(s)"), ("Produced by", "Producer(s)"),
-    ("Producer", "Producer(s)"), ("Productioncompanies ", "Production company(s)"),
-    ("Productioncompany ", "Production company(s)"), ("Released", "Release Date"),
-    ("Release Date", "Release date"), ("Screen story by", "Writer(s)"), ("Screenplay by", "Writer(s)"),
-    ("Story by", "Writer(s)"), ("Theme music composer", "Composer(s)"), ("Written by", "Writer(s)"),
-]
-
-MONEY_A = r"\$\s*[0-9]+\.?[0-9]*\s*[mb]illi?on"
-MONEY_B = r"\$\s*[0-9]{1,3}(?:[,.][0-9]{3})+(?!\s[mb]illion)"
+# For each field, the keys it may come from: of those a record has, the first one counts.
+FIELD_SOURCES = {
+    "Writer(s)": ["Written by", "Story by", "Screenplay by", "Screen story by", "Adaptation by", "Writer(s)"],
+    "Country": ["Country of origin", "Country"],
+    "Director": ["Directed by", "Director"],
+    "Distributor": ["Distributed by", "Distributor"],
+    "Editor(s)": ["Edited by", "Editor(s)"],
+    "Running time": ["Length", "Running time"],
+    "Release date": ["Released", "Release Date", "Original release", "Release date"],
+    "Composer(s)": ["Theme music composer", "Music by", "Composer(s)"],
+    "Producer(s)": ["Producer", "Produced by", "Producer(s)"],
+    "Production company(s)": ["Productioncompany ", "Productioncompanies ", "Production company(s)"],
+}
+MERGED_KEYS = {key for keys in FIELD_SOURCES.values() for key in keys}
+
+MONEY = re.compile(
+    r"\$\s*(?:(?P<number>[0-9]+\.?[0-9]*)\s*(?P<unit>[mb])illi?on"
+    r"|(?P<grouped>[0-9]{1,3}(?:[,.][0-9]{3})+)(?!\s[mb]illion))",
+    re.IGNORECASE,
+)
 MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
 D1 = MONTH + r"\s[123][0-9],\s[0-9]{4}"
 D2 = r"[0-9]{4}.[01][0-9].[123][0-9]"
@@ -64,23 +72,16 @@ def is_film(m):
     return any(k in m for k in FILM_ANY) and "imdb_link" in m and "No. of episodes" not in m
 
 
-def rename(m):
-    m = dict(m)
-    for old, new in RENAMES:
-        if old in m:
-            m[new] = m.pop(old)
-    return m
+def fields(m):
+    """The record with every synonym key merged into its field."""
+    merged = {field: [m[key] for key in keys if key in m] for field, keys in FIELD_SOURCES.items()}
+    return {k: v for k, v in m.items() if k not in MERGED_KEYS} | {f: found[0] for f, found in merged.items() if found}
 
 
-def fold(m):
-    m = dict(m)
-    alt = {}
-    for k in ALT:
-        if k in m:
-            alt[k] = m.pop(k)
-    if alt:
-        m["alt_titles"] = alt
-    return m
+def normalized(m):
+    """``fields`` with the alternate titles gathered under one key."""
+    titles = {k: m[k] for k in ALT if k in m}
+    return fields({k: v for k, v in m.items() if k not in titles} | ({"alt_titles": titles} if titles else {}))
 
 
 def imdb_id(m):
@@ -101,7 +102,7 @@ def kept(data_dir):
         if i in seen:
             continue
         seen.add(i)
-        out.append((no, i, rename(fold(m))))
+        out.append((no, i, normalized(m)))
     return out
 
 
@@ -113,31 +114,24 @@ def join_text(v):
 
 # --- parsers -------------------------------------------------------------------
 
-def money(text, citations=False):
-    if text is None:
-        return None
+def money_text(text, citations=False):
     text = re.sub(r"\$.*[-—–](?![a-z])", "$", text)
-    if citations:
-        text = re.sub(r"\[[0-9]+\]\s*", "", text)
-    found = re.search(f"{MONEY_A}|{MONEY_B}", text, flags=re.IGNORECASE)
-    if not found:
-        return None
-    tok = found.group(0)
-    for unit, scale in (("milli?on", 1e6), ("billi?on", 1e9)):
-        if re.match(r"\$\s*[0-9]+\.?[0-9]*\s*" + unit, tok, flags=re.IGNORECASE):
-            return float(re.sub(r"\$|\s|[a-zA-Z]", "", tok)) * scale
-    try:
-        return float(re.sub(r"[$,]|\s", "", tok))
-    except ValueError:
+    return re.sub(r"\[[0-9]+\]\s*", "", text) if citations else text
+
+
+def money(text, citations=False):
+    found = MONEY.search(money_text(text or "", citations))
+    if found is None:
         return None
+    if found["unit"]:
+        return float(found["number"]) * {"m": 1e6, "b": 1e9}[found["unit"].lower()]
+    whole = found["grouped"].replace(",", "")
+    return float(whole) if whole.count(".") <= 1 else None
 
 
 def money_unparsed(text, citations=False):
-    text = re.sub(r"\$.*[-—–](?![a-z])", "$", text)
-    if citations:
-        text = re.sub(r"\[[0-9]+\]\s*", "", text)
-    hit = re.search(MONEY_A, text, re.I) or re.search(MONEY_B, text, re.I)
-    return None if hit else text
+    text = money_text(text, citations)
+    return None if MONEY.search(text) else text
 
 
 MONTHS = {m: i for i, m in enumerate(MONTH[3:-1].split("|"), start=1)}

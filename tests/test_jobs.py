@@ -110,11 +110,11 @@ def test_alt_titles(spark, data_dir):
 
 
 def test_synonym_merge(spark, data_dir):
-    targets = {new for _, new in brute.RENAMES} - {"Release Date"}
+    targets = set(brute.FIELD_SOURCES)
     expected = []
     for no, m in brute.dump(data_dir):
         if brute.is_film(m):
-            r = brute.rename(m)
+            r = brute.fields(m)
             expected += [(no, k, json.dumps(v)) for k, v in r.items() if k in targets]
     got = [(r.record_no, r.field, json.dumps(json.loads(r.value_json)))
            for r in wiki.wiki_synonym_merge(spark, data_dir).collect()]
@@ -199,7 +199,7 @@ def test_non_string_values(spark, data_dir):
     for no, m in brute.dump(data_dir):
         if not brute.is_film(m):
             continue
-        r = brute.rename(m)
+        r = brute.fields(m)
         for k in ["Box office", "Budget", "Release date", "Running time"]:
             v = r.get(k)
             if k in r and v is not None and not isinstance(v, str):
@@ -392,7 +392,7 @@ def test_movie_etl_run_summary(spark, data_dir):
 def test_stage_key_counts(spark, data_dir):
     recs = brute.dump(data_dir)
     films = [m for _, m in recs if brute.is_film(m)]
-    normalized = [brute.rename(brute.fold(m)) for m in films]
+    normalized = [brute.normalized(m) for m in films]
     kept = brute.kept(data_dir)
     keyed = {k for _, _, m in kept for k in m} | {"imdb_id"}
     n = len(kept)
