@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinesift.llm.sampling import uniform
 from cinesift.llm.staging import stage
 
 #: The low bits of a key, which tell copies of one text apart.
@@ -23,17 +24,13 @@ SAMPLE = 32
 
 
 def _weighted_sample(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``most`` keys drawn by size (priority sampling), in order, and the bytes each stands for."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 11) + 1) / F.lit(float(1 << 53))
-    drawn = (
-        rows.select("key", "size", (F.col("size") / uniform).alias("priority"))
-        .orderBy(F.desc("priority"), "key")
-        .limit(most + 1)
-        .toPandas()
-    )
-    least = drawn["priority"].iloc[-1] if len(drawn) > most else 0.0
-    drawn = drawn.head(most).sort_values("key")
-    return drawn["key"].to_numpy(np.int64), np.maximum(drawn["size"], least).to_numpy(float)
+    """About ``most`` keys, each drawn with a chance in proportion to its size, and the bytes each stands for.
+
+    Rows larger than one draw's share of the bytes are always drawn, so there are never many more than ``most``.
+    """
+    share = (rows.agg(F.sum("size")).first()[0] or 0) / most
+    drawn = rows.where(uniform("doc_id") * share <= F.col("size")).select("key", "size").toPandas().sort_values("key")
+    return drawn["key"].to_numpy(np.int64), np.maximum(drawn["size"], share).to_numpy(float)
 
 
 def _splitters(keys: np.ndarray, weights: np.ndarray, parts: int) -> np.ndarray:
