@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.llm.sampling import bounded_sample
+
 #: Elements without readable text, comments and declarations.
 UNREAD = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|object|select|textarea|button)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
@@ -157,7 +159,7 @@ def train(pages: DataFrame, most_pages: int = 2000) -> np.ndarray:
 
         return htmls.map(one, na_action=None)
 
-    sample = pages.select("page_id", "html").orderBy(F.xxhash64("page_id"), "page_id").limit(most_pages)
+    sample = bounded_sample(pages.select("page_id", "html"), "page_id", most_pages)
     summed = sample.select(F.explode(examples("html")).alias("row")).groupBy("row").count().toPandas()
     rows = np.array([[label, *values] for label, values in PRIOR] + [list(r) for r in summed["row"]])
     count = np.append(np.full(len(PRIOR), PRIOR_BLOCKS), summed["count"].to_numpy(float))
