@@ -18,6 +18,7 @@ import os
 from pyspark.sql import SparkSession
 
 from cinesift.plans import catalog, movies, ratings, run, wiki
+from cinesift.sources.readers import FORMAT_CONF
 from cinesift.sources.sinks import Target
 
 
@@ -35,7 +36,9 @@ def main(argv: list[str] | None = None) -> None:
     known = jobs()
     parser = argparse.ArgumentParser(prog="cinesift", description="Run one cinesift job.")
     parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("data_dir", help="folder holding wiki_records, movie_catalog and ratings as Parquet")
+    parser.add_argument("data_dir", help="folder holding wiki_records, movie_catalog and ratings")
+    parser.add_argument("--input", choices=["parquet", "original"], default="parquet",
+                        help="read Parquet tables, or the original wiki_records.json, movie_catalog.csv and ratings.csv")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--jdbc-url")
@@ -44,6 +47,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"cinesift {args.job}").getOrCreate()
+    spark.conf.set(FORMAT_CONF, args.input)
     fn = known[args.job]
     if args.job == "movie_etl_run" and args.jdbc_url:
         props = {}

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from cinesift.functions import parsing as P
 from cinesift.operators import cleaning, profiling
+from cinesift.settings import store_path
 from cinesift.sources.readers import read_table
+from cinesift.sources.sinks import Target, write_replace
 
 TABLE = "movie_catalog"
 ADULT = "adult"
@@ -25,6 +27,17 @@ CLEAN_COLUMNS = [
     "production_countries", "release_date", "revenue", "runtime", "spoken_languages", "status",
     "tagline", "title", "video", "vote_average", "vote_count",
 ]
+# The list fields, and the key that holds an entry's code in each.
+LIST_CODES = {
+    "genres": "id",
+    "production_companies": "id",
+    "production_countries": "iso_3166_1",
+    "spoken_languages": "iso_639_1",
+}
+LIST_TYPE = "array<struct<id string, iso_3166_1 string, iso_639_1 string, name string>>"
+# ``None`` outside quotes, with what stands before it; and a two-digit escape that is not itself escaped.
+BARE_NONE = r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one))*+)None"""
+HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 LENIENT_DOUBLES = ["revenue", "runtime", "vote_average", "vote_count"]
 
 
@@ -74,8 +87,40 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed non-adult catalog lines that pass every strict cast."""
-    return clean_catalog(_raw(spark, data_dir))[0]
+    """Typed non-adult catalog lines that pass every strict cast; the others replace the stored quarantine table."""
+    clean, quarantine = clean_catalog(_raw(spark, data_dir))
+    write_replace(quarantine, Target.files(store_path(spark, data_dir, "catalog_quarantine")))
+    return clean
+
+
+def read_list_text(text: Column) -> Column:
+    """The mappings of a list written as a Python literal; NULL if the text is anything else.
+
+    Such a text is JSON but for ``None``, ``\\x`` escapes and single quotes,
+    which the JSON reader can be told to accept.
+    """
+    json = F.regexp_replace(text, BARE_NONE, "$1null")
+    json = F.regexp_replace(json, HEX_ESCAPE, r"$1\\u00$2")
+    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
+    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(json, LIST_TYPE, options))
+
+
+def list_entries(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The list texts of the clean catalog as rows, and the texts that cannot be read."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in LIST_CODES])
+    texts = clean.select(F.col("id").alias("kaggle_id"), F.inline(fields)).where("text is not null")
+    read = texts.withColumn("entries", read_list_text(F.col("text")))
+    unread = F.col("entries").isNull() | F.exists("entries", lambda e: e.isNull())
+    code = F.coalesce(*[F.when(F.col("field") == f, F.col(key)) for f, key in LIST_CODES.items()])
+    rows = read.where(~unread).select("kaggle_id", "field", F.inline("entries"))
+    return rows.select("kaggle_id", "field", code.alias("code"), "name").distinct(), read.where(unread).select("kaggle_id", "field", "text")
+
+
+def catalog_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres, companies, countries and languages of every clean film, one row each; unreadable texts are stored aside."""
+    found, unread = list_entries(clean_catalog(_raw(spark, data_dir))[0])
+    write_replace(unread, Target.files(store_path(spark, data_dir, "catalog_list_quarantine")))
+    return found
 
 
 def catalog_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinesift.operators import cleaning, profiling, reconcile, reshape
 from cinesift.plans import catalog as catalog_plan
+from cinesift.plans import ratings as ratings_plan
 from cinesift.plans import wiki as wiki_plan
 from cinesift.settings import store_path
 from cinesift.sources.readers import read_table
@@ -183,3 +184,28 @@ def with_rating_counts(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 def movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table with one zero-filled count column per rating value."""
     return with_rating_counts(movies_table(spark, data_dir), read_table(spark, data_dir, "ratings"))
+
+
+def genre_ratings(entries: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Films rated, ratings and their mean, for each genre name and year (UTC).
+
+    Ratings are summed up by film and year before they meet the genres.
+    """
+    day = F.floor(F.col("timestamp") / 86400).cast("int")
+    yearly = (
+        ratings.where("timestamp is not null")
+        .groupBy("movieId", F.year(F.date_add(F.lit("1970-01-01").cast("date"), day)).alias("year"))
+        .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("total"))
+    )
+    genres = entries.where("field = 'genres' and name is not null").select("kaggle_id", F.col("name").alias("genre")).distinct()
+    return (
+        yearly.join(genres, F.col("movieId") == F.col("kaggle_id"))
+        .groupBy("genre", "year")
+        .agg(F.count(F.lit(1)).alias("movies"), F.sum("ratings").alias("ratings"), (F.sum("total") / F.sum("ratings")).alias("mean_rating"))
+    )
+
+
+def genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many films of each genre were rated in each year, how often and how well."""
+    clean, _ = catalog_plan.clean_catalog(read_table(spark, data_dir, catalog_plan.TABLE))
+    return genre_ratings(catalog_plan.list_entries(clean)[0], ratings_plan.ratings_current(spark, data_dir))

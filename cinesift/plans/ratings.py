@@ -8,14 +8,16 @@ whole in one task.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions import parsing as P
 from cinesift.operators import profiling, reshape, rows
 from cinesift.settings import checkpoint_path, store_path
-from cinesift.sources.positions import MAX_BROADCAST_FILES, file_offsets, with_file_position
-from cinesift.sources.readers import read_table
+from cinesift.sources.positions import file_offsets, with_file_position
+from cinesift.sources.readers import input_format, read_table
 from cinesift.sources.sinks import Target, append_in_batches
 from cinesift.streaming import ratings as stream
 
@@ -108,22 +110,46 @@ def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     position.  Each late row carries the newest earlier timestamp of its user
     and how many seconds older it is.
     """
-    ratings = _ratings(spark, data_dir)
+    ratings = loadable(spark, data_dir)
     positioned = with_file_position(ratings)
     blocks = [F.col("_file"), F.floor(F.col("_row") / F.lit(LATE_BLOCK_ROWS))]
     late = rows.late_arrivals(positioned, "userId", "timestamp", ["_file", "_row"], blocks)
     offsets = file_offsets(with_file_position(ratings)).select("_file", "_offset")
-    if len(ratings.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     numbered = late.join(offsets, "_file").withColumn("arrival_no", F.col("_offset") + F.col("_row"))
     return numbered.select("arrival_no", *COLUMNS, "newest_before", "seconds_late")
 
 
+def current_ratings(log: DataFrame) -> DataFrame:
+    """One rating for each user and film: the newest, and of equally new ones the highest.
+
+    Rows without a film or a rating are left out; a missing timestamp is older
+    than any other.
+    """
+    newest = F.max(F.struct("timestamp", "rating")).alias("newest")
+    found = log.dropna(subset=["movieId", "rating"]).groupBy("userId", "movieId").agg(newest)
+    return found.select("userId", "movieId", "newest.rating", "newest.timestamp")
+
+
+def ratings_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without double exports and outdated ratings."""
+    return current_ratings(_ratings(spark, data_dir))
+
+
+def loadable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log in a form whose rows have fixed places; text files are converted to Parquet first."""
+    log = read_table(spark, data_dir, TABLE)
+    if input_format(spark) == "parquet":
+        return log
+    path = store_path(spark, data_dir, f"ratings_import/{uuid.uuid4().hex}")
+    log.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def ratings_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends the raw log to the stored ratings table in batches of one million rows."""
     target = Target.files(store_path(spark, data_dir, "ratings"))
     progress = store_path(spark, data_dir, "ratings_load_progress")
-    return append_in_batches(spark, _table_path(data_dir), target, progress, BATCH_ROWS)
+    return append_in_batches(loadable(spark, data_dir), target, progress, BATCH_ROWS)
 
 
 def ratings_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,3 +221,8 @@ SELECT bin, lower, upper,
        (SELECT count(*) FROM v WHERE v.rating >= b.lower AND (v.rating < b.upper OR (b.bin = 10 AND v.rating <= b.hi)))::BIGINT AS rows
 FROM b
 """
+
+CURRENT_SQL = """
+SELECT userId, movieId, rating, timestamp FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC NULLS LAST, rating DESC) = 1
+"""

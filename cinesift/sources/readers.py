@@ -2,83 +2,78 @@
 
 The stored tables are Parquet (one per input, splittable, column-pruned and
 filter-pushed).  The original formats are a JSON array of infobox objects and
-two headered CSV files; their readers produce the same schemas, so every job
-runs unchanged on either.
+two headered CSV files.  Their readers produce the same schemas, and the session
+setting ``cinesift.input.format`` chooses what every job reads: ``parquet`` or
+``original``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinesift.sources.positions import MAX_BROADCAST_FILES
-
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 # Text that pandas' CSV reader treats as missing by default; the catalog export
 # was written with these meaning "no value".
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None",
+    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
     "n/a", "nan", "null",
 ]
 
 
+FORMAT_CONF = "cinesift.input.format"
+
+
+def input_format(spark: SparkSession) -> str:
+    return spark.conf.get(FORMAT_CONF, "parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table ``name`` under ``data_dir``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """The input ``name`` under ``data_dir``, in the session's input format."""
+    place = f"{data_dir.rstrip('/')}/{name}"
+    if input_format(spark) == "parquet":
+        return spark.read.parquet(f"{place}.parquet")
+    read, ending = {
+        "wiki_records": (read_json_records, "json"),
+        "movie_catalog": (read_catalog_csv, "csv"),
+        "ratings": (read_ratings_csv, "csv"),
+    }[name]
+    return read(spark, f"{place}.{ending}")
+
+
+def _numbered(files: DataFrame, items: Column) -> DataFrame:
+    """``record_no, item`` for the items of every file, counted from 1 over the files in path order."""
+    found = files.select("_file", F.posexplode(items).alias("_pos", "item"))
+    sizes = files.select("_file", F.coalesce(F.size(items), F.lit(0)).alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return found.join(offsets, "_file").select((F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("record_no"), "item")
+
+
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     """A JSON array of objects per file to ``(record_no, body)``, in file order.
 
-    ``record_no`` counts from 1 across files taken in path order.  A whole file
-    is one value, so a single file must fit one task; many files read in
-    parallel.  ``body`` is each object as JSON text.
+    A whole file is one value, so a single file must fit one task; many files
+    read in parallel.  ``body`` is each object as JSON text.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("_file"), F.col("value")
-    )
-    items = files.select("_file", F.posexplode(F.from_json("value", "array<variant>")).alias("_pos", "_item"))
-    sizes = items.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = offsets.select("_file", "_offset")
-    if len(files.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    return items.join(offsets, "_file").select(
-        (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("record_no"),
-        F.to_json("_item").alias("body"),
-    )
+    found = _numbered(_whole_files(spark, path), F.from_json("value", "array<variant>"))
+    return found.select("record_no", F.to_json("item").alias("body"))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON object per line to ``(record_no, body)``; splittable, so large dumps read in parallel.
+    """One JSON object per line to ``(record_no, body)``, blank lines left out, in file order.
 
-    ``record_no`` counts non-blank lines from 1, files in path order.  Text
-    files carry no row index, so a line's place is its split's start offset
-    plus its position inside the split; the per-split line counts (one row per
-    split, the listing the driver already plans) give each split its offset.
+    As with arrays, a line's number comes from its file alone, never from how
+    Spark splits the input; a large dump should be many files.
     """
-    lines = spark.read.text(path).filter(F.trim(F.col("value")) != "").select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("_seq"),
-        F.col("value").alias("body"),
-    )
-    splits = lines.groupBy("_file", "_start", "_part").agg(
-        F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = offsets.select("_file", "_start", "_part", "_first", "_offset")
-    if len(lines.inputFiles()) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
-    keyed = lines.join(offsets, ["_file", "_start", "_part"])
-    return keyed.select(
-        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint").alias("record_no"), "body"
-    )
+    lines = F.filter(F.split("value", "\r?\n"), lambda line: F.trim(line) != "")
+    return _numbered(_whole_files(spark, path), lines).withColumnRenamed("item", "body")
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -101,5 +96,6 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ratings log with its declared schema (splittable, no inference pass)."""
-    return spark.read.schema(RATINGS_SCHEMA).option("header", True).csv(path)
+    """The ratings log with its declared schema (splittable, no inference pass); NaN counts as missing."""
+    log = spark.read.schema(RATINGS_SCHEMA).option("header", True).csv(path)
+    return log.withColumn("rating", F.when(~F.isnan("rating"), F.col("rating")))

@@ -1,5 +1,8 @@
 """Writers for stored tables: replace, append, and a batched append with progress.
 
+Nothing is written into a stored table directly: rows go to a new folder beside
+it, which takes the table's place, or whose files join it, once all are written.
+
 A target is a Parquet folder (``Target.files(path)``) or a JDBC table
 (``Target.jdbc(url, table, properties)``).  JDBC tables cannot hold arrays,
 maps or variants, so those columns are written as JSON text.  File writes go
@@ -13,6 +16,7 @@ import bisect
 import math
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,10 +68,35 @@ def _write(df: DataFrame, target: Target, mode: str, batch_size: int | None = No
     w.mode(mode).save()
 
 
+def _file_system(spark: SparkSession, *paths: str) -> tuple:
+    """The file system of the paths, and each as its path object."""
+    found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return (found[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), *found)
+
+
+def _rename(fs, old, new) -> None:
+    if not fs.rename(old, new):
+        raise OSError(f"could not move {old} to {new}")
+
+
 def write_replace(df: DataFrame, target: Target) -> int:
-    """Replaces the stored table with ``df``; returns the rows written (counted in the same job)."""
+    """Replaces the stored table with ``df``; returns the rows written (counted in the same job).
+
+    A Parquet table is written to a new folder first, so a failed write leaves
+    the old table as it was.  The old one stays beside it as ``<name>.old-...``
+    until someone removes it.
+    """
     obs = Observation("write_replace")
-    _write(df.observe(obs, F.count(F.lit(1)).alias("rows")), target, "overwrite")
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    if target.kind != "parquet":
+        _write(observed, target, "overwrite")
+        return int(obs.get["rows"])
+    place, tag = target.location.rstrip("/"), uuid.uuid4().hex[:8]
+    _write(observed, Target.files(f"{place}.new-{tag}"), "errorifexists")
+    fs, table, new, old = _file_system(df.sparkSession, place, f"{place}.new-{tag}", f"{place}.old-{tag}")
+    if fs.exists(table):
+        _rename(fs, table, old)
+    _rename(fs, new, table)
     return int(obs.get["rows"])
 
 
@@ -99,69 +128,72 @@ def read_stored(spark: SparkSession, target: Target) -> DataFrame:
     return r.load()
 
 
+def _rows_between(source: DataFrame, files: list[tuple[str, int, int]], low: int, high: int) -> DataFrame:
+    """Rows ``low`` to ``high`` of a Parquet source whose files start at the given places; other files are not read."""
+    first = max(bisect.bisect_right([start for _, start, _ in files], low) - 1, 0)
+    held = [f for f in files[first:] if f[1] < high]
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    wanted = path.isin([name for name, _, _ in held])
+    name, start, _ = held[0]
+    wanted &= (path != name) | (row >= low - start)
+    name, start, _ = held[-1]
+    return source.where(wanted & ((path != name) | (row < high - start)))
+
+
+def _add_files(df: DataFrame, table: str) -> None:
+    """Writes ``df`` to a folder that readers skip, then moves the finished files into the table."""
+    spark = df.sparkSession
+    fs, place, loading = _file_system(spark, table, f"{table.rstrip('/')}/_loading-{uuid.uuid4().hex}")
+    df.write.parquet(loading.toString())
+    for file in fs.listStatus(loading):
+        if file.getPath().getName().startswith("part-"):
+            _rename(fs, file.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place, file.getPath().getName()))
+    fs.delete(loading, True)
+
+
 def append_in_batches(
-    spark: SparkSession,
-    source_path: str,
-    target: Target,
-    progress_path: str,
-    batch_rows: int = 1_000_000,
-    batches_per_job: int | None = None,
+    source: DataFrame, target: Target, progress_path: str, batch_rows: int = 1_000_000, at_once: int = 4
 ) -> DataFrame:
     """Appends a Parquet source unchanged to ``target`` in batches of ``batch_rows`` rows.
 
     Batches follow input order (files in path order, rows in file order), so
-    every batch but the last holds exactly ``batch_rows`` rows.  Batches are
-    written ``batches_per_job`` at a time (default: the cluster's parallelism),
-    each group as one parallel append job that reads only the files its rows
-    live in.  Each job counts the rows it wrote and checks them against its
-    batches.
-
-    Progress rows -- ``batch_no``, ``rows_in_batch``, ``rows_total`` and
-    ``elapsed_seconds`` since the load began when the batch's job finished --
-    are appended to a fresh run folder under ``progress_path`` after each
-    group, so the driver never holds more than one group's rows; the run's
-    progress table is returned.  A rerun appends every row again, as an
-    append should, and reports into its own run folder.
+    every batch but the last holds exactly ``batch_rows`` rows.  Each batch is
+    one job that reads only the files its rows live in; up to ``at_once`` run
+    side by side.
+
+    Returns the run's progress table: ``batch_no``, ``rows_in_batch`` and
+    ``rows_total`` as counted while writing, and ``elapsed_seconds`` since the
+    load began when the batch and all before it were stored.  Each row is
+    written at that moment, to a fresh run folder under ``progress_path``.  A
+    rerun appends every row again, as an append should.
     """
-    started = time.monotonic()
+    spark, started = source.sparkSession, time.monotonic()
     run_path = f"{progress_path.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    source = spark.read.parquet(source_path)
-    files = [
-        (r["_file"], int(r["_offset"]), int(r["_rows"]))
-        for r in file_offsets(with_file_position(source)).orderBy("_offset").collect()
-        if r["_rows"]
-    ]
-    starts = [start for _, start, _ in files]
-    total = sum(n for _, _, n in files)
-    n_batches = math.ceil(total / batch_rows) if total else 0
-    per_job = batches_per_job or max(1, spark.sparkContext.defaultParallelism)
-    running = 0
-    spark.createDataFrame([], BATCH_REPORT_SCHEMA).write.mode("append").parquet(run_path)
-    for first in range(0, n_batches, per_job):
-        last = min(first + per_job, n_batches)
-        lo, hi = first * batch_rows, last * batch_rows
-        first_file = max(bisect.bisect_right(starts, lo) - 1, 0)
-        wave = [(f, start) for f, start, _ in files[first_file:bisect.bisect_left(starts, hi)]]
-        offsets = F.broadcast(spark.createDataFrame(wave, "_file string, _offset bigint"))
-        part = with_file_position(spark.read.schema(source.schema).parquet(*[f for f, _ in wave]))
-        rows = (
-            part.join(offsets, "_file")
-            .withColumn("_pos", F.col("_offset") + F.col("_row"))
-            .filter((F.col("_pos") >= lo) & (F.col("_pos") < hi))
-        )
-        obs = Observation(f"batches_{first + 1}")
-        observed = rows.observe(obs, F.count(F.lit(1)).alias("rows")).select(
-            *[F.col(f"`{c}`") for c in source.columns]
-        )
-        _write(observed, target, "append", batch_size=batch_rows if target.kind == "jdbc" else None)
-        sizes = [min(batch_rows, total - b * batch_rows) for b in range(first, last)]
-        written = int(obs.get["rows"])
-        if written != sum(sizes):
-            raise RuntimeError(f"batches {first + 1}-{last}: wrote {written} rows, expected {sum(sizes)}")
-        elapsed = time.monotonic() - started
-        reports = []
-        for b, n in zip(range(first + 1, last + 1), sizes):
-            running += n
-            reports.append((b, n, running, elapsed))
-        spark.createDataFrame(reports, BATCH_REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(run_path)
+    listed = file_offsets(with_file_position(source)).orderBy("_offset").collect()
+    files = [(r["_file"], int(r["_offset"]), int(r["_rows"])) for r in listed if r["_rows"]]
+    total = sum(rows for _, _, rows in files)
+
+    def load(batch: int) -> int:
+        rows = _rows_between(source, files, batch * batch_rows, min((batch + 1) * batch_rows, total))
+        seen = Observation(f"batch_{batch + 1}")
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if target.kind == "parquet":
+            _add_files(rows, target.location)
+        else:
+            _write(rows, target, "append", batch_rows)
+        return int(seen.get["rows"])
+
+    def report(rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, BATCH_REPORT_SCHEMA).coalesce(1).write.mode("append").parquet(run_path)
+
+    report([])
+    if target.kind == "parquet" and not total:
+        source.write.mode("append").parquet(target.location)
+    stored = 0
+    with ThreadPoolExecutor(at_once) as pool:
+        for number, rows in enumerate(pool.map(load, range(math.ceil(total / batch_rows))), start=1):
+            stored += rows
+            report([(number, rows, stored, time.monotonic() - started)])
+    if stored != total:
+        raise RuntimeError(f"stored {stored} of {total} rows")
     return spark.read.schema(BATCH_REPORT_SCHEMA).parquet(run_path)

@@ -1,8 +1,7 @@
 """Restartable streaming loads of a rating log that arrives as files.
 
 Both streams use the file source with ``trigger(availableNow=True)``: each run
-consumes every file not yet processed, in micro-batches of
-``max_files_per_trigger`` files, then stops.  Progress lives in the checkpoint,
+consumes every file not yet processed, then stops.  Progress lives in the checkpoint,
 so a stopped or failed run resumes where it left off, and a rerun with no new
 files adds nothing.
 """
@@ -25,9 +24,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isFile()
 
 
-def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
-    """The rating files under ``path`` (a folder, or a single Parquet file) as a stream."""
-    reader = spark.readStream.schema(RATINGS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rating files under ``path`` (a folder, or a single Parquet file) as a stream.
+
+    Each run takes all new files at once, unless ``max_files_per_trigger`` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(RATINGS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -103,6 +107,9 @@ def stream_counts(stream: DataFrame, keys: list[str], target: str, checkpoint: s
         .start()
     )
     q.awaitTermination()
+    # an empty first epoch gives the log its columns, also when no row ever came
+    empty = stream.sparkSession.createDataFrame([], counts.schema)
+    empty.write.mode("ignore").parquet(f"{target.rstrip('/')}/epoch=-1")
 
 
 def latest_counts(spark: SparkSession, target: str, keys: list[str], name: str = "n") -> DataFrame:

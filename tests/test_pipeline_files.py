@@ -10,9 +10,10 @@ import json
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from cinesift.plans import catalog, movies, wiki
+from cinesift.plans import catalog, movies, ratings, wiki
 from cinesift.sources import readers
 from cinesift.sources.sinks import Target, append_in_batches, read_stored, write_replace
 from cinesift.streaming import ratings as stream
@@ -132,13 +133,14 @@ def test_pruned_required_key_fails(spark, scratch_dir):
 
 
 def test_write_replace_and_batched_append(spark, scratch_dir):
-    src = f"{scratch_dir}/source"
+    src = f"{scratch_dir}/a source"
     rows = [(u, u % 4, float(u % 10) / 2, 1000 + u) for u in range(30)]
     spark.createDataFrame(rows[:13], readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/a")
     spark.createDataFrame(rows[13:], readers.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/b")
     target = Target.files(f"{scratch_dir}/stored")
     progress = f"{scratch_dir}/progress"
-    report = append_in_batches(spark, f"{src}/*/*.parquet", target, progress, batch_rows=7, batches_per_job=2)
+    source = spark.read.parquet(f"{src}/*/*.parquet")
+    report = append_in_batches(source, target, progress, batch_rows=7, at_once=2)
     report = report.orderBy("batch_no").collect()
     assert [(r.batch_no, r.rows_in_batch, r.rows_total) for r in report] == [
         (1, 7, 7), (2, 7, 14), (3, 7, 21), (4, 7, 28), (5, 2, 30)
@@ -146,7 +148,7 @@ def test_write_replace_and_batched_append(spark, scratch_dir):
     assert all(a.elapsed_seconds <= b.elapsed_seconds for a, b in zip(report, report[1:]))
     stored = read_stored(spark, target)
     assert sorted(tuple(r) for r in stored.collect()) == sorted(rows)
-    second = append_in_batches(spark, f"{src}/*/*.parquet", target, progress, batch_rows=7)
+    second = append_in_batches(source, target, progress, batch_rows=7)
     assert second.count() == 5
     assert read_stored(spark, target).count() == 60
 
@@ -154,6 +156,9 @@ def test_write_replace_and_batched_append(spark, scratch_dir):
     assert write_replace(stored.limit(5), replaced) == 5
     assert write_replace(stored.limit(3), replaced) == 3
     assert read_stored(spark, replaced).count() == 3
+    with pytest.raises(Exception, match="made to fail"):
+        write_replace(stored.select(F.raise_error(F.lit("made to fail")).alias("x")), replaced)
+    assert read_stored(spark, replaced).count() == 3
 
 
 def test_stream_restarts_store_each_row_once(spark, scratch_dir):
@@ -247,3 +252,35 @@ def test_load_metrics(spark, scratch_dir):
     assert first.rows_loaded == 12 and first.elapsed_seconds >= 0
     assert load_metrics(df, target, mode="replace").first().rows_loaded == 12
     assert read_stored(spark, target).count() == 12
+
+
+def test_stream_counts_of_an_empty_log(spark, scratch_dir):
+    src, counts = f"{scratch_dir}/incoming", f"{scratch_dir}/counts"
+    spark.createDataFrame([], readers.RATINGS_SCHEMA).write.parquet(f"{src}/1")
+    stream.stream_counts(stream.read_rating_stream(spark, f"{src}/*"), ["movieId", "rating"], counts, f"{scratch_dir}/ck")
+    assert stream.latest_counts(spark, counts, ["movieId", "rating"]).collect() == []
+
+
+def test_list_texts(spark):
+    texts = ["""[{'name': "Zoyl's Films", 'id': 7}, {'id': None}]""", r"""[{'id': 1, 'name': 'a \'b\' \\ "c" \xe9 None, x: None}'}]""", "[]",
+             "", "{'id': 1}", "[1]", "[{'id': 1}", "[{'id': 1} x]", "open('x')", None]
+    clean = spark.createDataFrame([(i, t, "[]", None, None) for i, t in enumerate(texts)],
+                                  "id long, genres string, production_companies string, production_countries string, spoken_languages string")
+    found, unread = catalog.list_entries(clean)
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        (0, "genres", "7", "Zoyl's Films"), (0, "genres", None, None), (1, "genres", "1", "a 'b' \\ \"c\" é None, x: None}"),
+    ]
+    assert sorted(r["kaggle_id"] for r in unread.collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_genre_ratings_count_current_ratings_once(spark):
+    log = [(1, 10, 4.0, 0), (1, 10, 5.0, 86400 * 366), (1, 10, 5.0, 86400 * 366), (2, 10, 1.0, None), (2, 10, 3.0, 86400 * 370),
+           (3, 10, 2.0, None), (3, 11, None, 5), (3, None, 2.0, 5), (4, 11, 2.0, -1)]
+    current = ratings.current_ratings(spark.createDataFrame(log, readers.RATINGS_SCHEMA))
+    assert sorted(tuple(r) for r in current.where("timestamp is not null").collect()) == [
+        (1, 10, 5.0, 86400 * 366), (2, 10, 3.0, 86400 * 370), (4, 11, 2.0, -1),
+    ]
+    entries = [(10, "genres", "1", "Drama"), (10, "genres", "2", "Drama"), (11, "genres", "3", None), (11, "genres", "1", "Drama"),
+               (10, "spoken_languages", "en", "English")]
+    found = movies.genre_ratings(spark.createDataFrame(entries, "kaggle_id long, field string, code string, name string"), current)
+    assert sorted(tuple(r) for r in found.collect()) == [("Drama", 1969, 1, 1, 2.0), ("Drama", 1971, 1, 2, 4.0)]
