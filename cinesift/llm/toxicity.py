@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinesift.llm.sampling import bounded_sample
+
 #: Weights are kept in a table of 2**SPACE entries; that bounds what is broadcast.
 SPACE = 22
 #: ASCII capitals to lower case, other ASCII characters but letters, digits and apostrophes to blanks.
@@ -104,8 +106,7 @@ def learn(docs: DataFrame, labels: DataFrame, how: Learning = Learning()) -> Mod
     ``most_rows`` lists of feature ids.  Labels that are null, or have no
     document, are left out.  Without any label all scores are 0.5.
     """
-    order = F.xxhash64("doc_id")
-    chosen = labels.where("label is not null").select("doc_id", "label").orderBy(order, "doc_id").limit(how.most_rows)
+    chosen = bounded_sample(labels.where("label is not null").select("doc_id", "label"), "doc_id", how.most_rows)
 
     @F.pandas_udf("array<int>")
     def feature_ids(texts: pd.Series) -> pd.Series:
@@ -116,11 +117,11 @@ def learn(docs: DataFrame, labels: DataFrame, how: Learning = Learning()) -> Mod
         model = fit(rows, how)
         yield pd.DataFrame({"id": np.append(model.ids, -1), "weight": np.append(model.weights, model.intercept)})
 
-    samples = docs.select("doc_id", "text").join(chosen, "doc_id").select(
+    samples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", F.col("label").cast("int").alias("label"), feature_ids("text").alias("ids")
     )
     found = (
-        samples.repartition(1).sortWithinPartitions(order, "doc_id").mapInPandas(train, "id long, weight double")
+        samples.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id").mapInPandas(train, "id long, weight double")
     ).toPandas()
     if found.empty:
         return Model(np.empty(0, np.int64), np.empty(0), 0.0)
