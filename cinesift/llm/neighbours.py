@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinesift.llm.sampling import bounded_sample
 from cinesift.llm.staging import stage
 
 #: Below every inner product of finite vectors that occur, and above the minus infinity of a query's own row.
@@ -127,7 +128,7 @@ def _train(sample: np.ndarray, part: np.ndarray, graph: np.ndarray, parts: int,
 
 def fit(vectors: DataFrame, how: Index = Index()) -> Router:
     """Learns the parts from a sample of ``vectors``, drawn by hashed id."""
-    rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(how.sample).select("vector").toPandas()
+    rows = bounded_sample(vectors, "vec_id", how.sample).select("vector").toPandas()
     if len(rows) < 4 * how.parts:
         return Router(np.empty(0), np.zeros(1), 1)  # too few to cut: one part
     sample = np.stack(rows["vector"].to_numpy())
