@@ -15,8 +15,11 @@ from collections import Counter
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
 import brute
 from cinesift.plans import catalog, movies, ratings, run, wiki
+from cinesift.settings import store_path
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -67,6 +70,7 @@ SQL_JOBS = [
     (ratings.rating_describe, ratings.DESCRIBE_SQL),
     (ratings.ratings_typed, ratings.TYPED_SQL),
     (ratings.ratings_unknown_movies, ratings.UNKNOWN_MOVIES_SQL),
+    (ratings.ratings_current, ratings.CURRENT_SQL),
     (wiki.wiki_records_head, wiki.HEAD_SQL),
     (wiki.wiki_records_tail, wiki.TAIL_SQL),
     (wiki.wiki_records_slice, wiki.SLICE_SQL),
@@ -222,7 +226,9 @@ def test_records_wide(spark, data_dir):
     for _, m in sorted(recs.items()):
         keys += [k for k in m if k not in keys]
     assert [c.split("#")[0] for c in wide.columns[1:]] == keys
-    assert wide.count() == len(recs)
+    cells = [F.to_json(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(wide.columns[1:])]
+    got = {r[0]: [v and json.loads(v) for v in r[1:]] for r in wide.select("record_no", *cells).collect()}
+    assert got == {no: [m.get(k) for k in keys] for no, m in recs.items()}
 
 
 # --- catalog -------------------------------------------------------------------
@@ -386,7 +392,30 @@ def test_movies_build_and_constant_columns(spark, data_dir):
 
 def test_movie_etl_run_summary(spark, data_dir):
     out = {r.table_name: r.rows_written for r in run.movie_etl_run(spark, data_dir).collect()}
-    assert out == {"movies": len(brute.movies(data_dir)), "ratings": len(brute.load(data_dir, "ratings"))}
+    log = spark.read.parquet(f"{data_dir}/ratings.parquet")
+    assert out == {"movies": len(brute.movies(data_dir)), "ratings": log.count()}
+    stored = spark.read.parquet(store_path(spark, data_dir, "catalog_quarantine"))
+    assert spark_bag(stored) == spark_bag(catalog.catalog_cast_quarantine(spark, data_dir))
+
+
+def test_bulk_load_adds_every_row(spark, data_dir):
+    path = store_path(spark, data_dir, "ratings")
+    log = spark.read.parquet(f"{data_dir}/ratings.parquet")
+    report = ratings.ratings_bulk_load(spark, data_dir).collect()
+    before = spark_bag(spark.read.parquet(path))
+    assert [(r.batch_no, r.rows_in_batch, r.rows_total) for r in report] == [(1, log.count(), log.count())]
+    ratings.ratings_bulk_load(spark, data_dir)
+    assert spark_bag(spark.read.parquet(path)) - before == spark_bag(log)
+
+
+def test_rating_counts_of_movies(spark, data_dir):
+    log = brute.load(data_dir, "ratings").dropna(subset=["movieId", "rating"])
+    counts = Counter(zip(log.movieId.astype(int), log.rating))
+    values = sorted(set(log.rating))
+    found = movies.movies_with_ratings(spark, data_dir)
+    assert found.columns[31:] == [f"rating_{v}" for v in values]
+    for row in found.collect():
+        assert [row[f"rating_{v}"] for v in values] == [counts[row.kaggle_id, v] for v in values]
 
 
 def test_stage_key_counts(spark, data_dir):
