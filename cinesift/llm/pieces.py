@@ -15,13 +15,14 @@ one piece at most does.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANK = "▁"
@@ -29,7 +30,7 @@ WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.int64(1 << 40)
 #: Characters encoded at a time, words whose tokens are remembered, and the length from which words are cut further.
-TEXT_CHUNK, WORDS, LONG = 1 << 22, 1 << 19, 64
+TEXT_CHUNK, WORDS, LONG = 1 << 20, 1 << 18, 64
 
 
 def _codes(word: str) -> np.ndarray:
@@ -172,13 +173,11 @@ class Encoder:
     def __init__(self, model: bytes, pieces: Pieces):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = pieces
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.lines_apart = not any("\n" in pair for pair in pieces.pairs)
 
-    def _ids(self, word: str, found_ids: list[int], ends: list[int]) -> list[int]:
+    def _with_unknown(self, word: str, found_ids: list[int], ends: list[int]) -> bytes:
         """Replaces what is no piece (-1) by the ids of its bytes, or the unknown id."""
-        if min(found_ids) >= 0:
-            return found_ids
         ids = []
         for found, end in zip(found_ids, ends):
             if found >= 0:
@@ -187,7 +186,7 @@ class Encoder:
                 ids.extend(self.pieces.byte_ids[b] for b in word[end - 1].encode("utf-8"))
             else:
                 ids.append(self.pieces.unknown_id)
-        return ids
+        return np.array(ids, "<i4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
         by_length: dict[int, list[str]] = {}
@@ -203,9 +202,14 @@ class Encoder:
                     steps.append((piece[ends, np.arange(len(some))], ends))
                     ends = start[ends, np.arange(len(some))]
                 rows, stops = (np.stack(x[::-1], axis=1) for x in zip(*steps))
-                waits = (stops == 0).sum(axis=1).tolist()
-                for word, first, ids, stop in zip(some, waits, self.pieces.ids[rows].tolist(), stops.tolist()):
-                    self.known[word] = self._ids(word, ids[first:], stop[first:])
+                waits = (stops == 0).sum(axis=1)
+                ids = np.ascontiguousarray(self.pieces.ids[rows], "<i4")
+                data, width = ids.tobytes(), 4 * ids.shape[1]
+                begins = (np.arange(len(some)) * width + 4 * waits).tolist()
+                for n, (word, begin) in enumerate(zip(some, begins)):
+                    self.known[word] = data[begin : (n + 1) * width]
+                for n in np.flatnonzero(((ids < 0) & (stops > 0)).any(axis=1)):
+                    self.known[some[n]] = self._with_unknown(some[n], ids[n, waits[n] :].tolist(), stops[n, waits[n] :].tolist())
 
     def _words(self, text: str) -> list[str]:
         """Parts that no piece spans: from one blank to the next, long ones also where two characters never meet."""
@@ -230,7 +234,7 @@ class Encoder:
         self._learn(list(set().union(*words).difference(self.known)))
         out = []
         for parts in words:
-            ids = np.array([i for part in parts for i in self.known[part]], np.int32)
+            ids = np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<i4")
             if not self.pieces.byte_ids:  # a run of unknown characters is one token
                 lone = ids == self.pieces.unknown_id
                 ids = ids[~(lone & np.append(False, lone[:-1]))] if len(ids) else ids
@@ -238,7 +242,7 @@ class Encoder:
         return out
 
 
-def _batched(texts: list[str]) -> Iterator[list[str]]:
+def _batched(texts: Iterable[str]) -> Iterator[list[str]]:
     """The texts in groups of about ``TEXT_CHUNK`` characters."""
     group, size = [], 0
     for text in texts:
@@ -256,23 +260,31 @@ def _content(model_file: str) -> bytes:
         return file.read()
 
 
-def encode(texts: Column, model_file: str) -> Column:
-    """The token ids of whole texts, as the sentencepiece library gives them for the model.
+def encode(docs: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id, ids`` and ``round_trip`` for every row of ``docs``.
 
-    Null and empty texts have no tokens.  The model's content is sent to the
-    tasks, so only the driver needs the file.
+    ``ids`` are the tokens of the whole text, as the sentencepiece library gives
+    them for the model; ``round_trip`` tells whether decoding gives the text
+    back.  Null and empty texts have no tokens.  Rows may repeat; other columns
+    are not read.  The model's content is sent to the tasks, so only the driver
+    needs the file.
     """
     model = _content(model_file)
     pieces = load(sentencepiece.SentencePieceProcessor(model_proto=model))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model, pieces)
+        table = token_bytes(encoder.model)
         for batch in batches:
-            found = [encoder.encode(group) for group in _batched([text or "" for text in batch])]
-            yield pd.Series([one for group in found for one in group], dtype=object)
-
-    return ids(texts)
+            at = 0
+            for texts in _batched(text.as_py() or "" for text in batch.column("text")):
+                ids = encoder.encode(texts)
+                same = [join_tokens(one, table) == text for one, text in zip(ids, texts)]
+                columns = [batch.column("doc_id").slice(at, len(texts)), pa.array(ids, pa.list_(pa.int32())), pa.array(same)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "round_trip"])
+                at += len(texts)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids array<int>, round_trip boolean")
 
 
 def decode(ids: Column, model_file: str) -> Column:

@@ -92,11 +92,19 @@ def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Encodes every document into SentencePiece tokens, and checks that decoding gives the text back."""
     model = f"{tokenizers or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    text = F.coalesce("text", F.lit(""))
-    tokens = read(spark, data_dir, "documents").select("doc_id", text.alias("text"), pieces.encode(text, model).alias("ids"))
-    return tokens.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (pieces.decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
-    )
+    return pieces.encode(read(spark, data_dir, "documents"), model).withColumn("n_ids", F.size("ids").cast("long"))
+
+
+# SQL (DuckDB dialect) stating the result of ``equal_documents`` over the table ``documents``.
+EQUAL_DOCUMENTS_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, length(coalesce(text, '')) AS chars,
+         sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+  FROM documents
+), groups AS (
+  SELECT *, first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY chars DESC, doc_id) AS keep_id,
+         count(*) OVER (PARTITION BY text_sha256) AS group_size
+  FROM texts
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM groups
+"""

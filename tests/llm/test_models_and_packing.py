@@ -86,10 +86,12 @@ def test_pieces_match_the_library(spark, vocabularies):
     model = sentencepiece.SentencePieceProcessor(model_file=file)
     rng = random.Random(1)
     texts = ODD_TEXTS + ["".join(rng.choices("aeinrst  thequ\n.,é中▁0()", k=rng.randrange(90))) for _ in range(2000)]
-    docs = frame(spark, texts).select("doc_id", "text", pieces.encode("text", file).alias("ids"))
-    rows = docs.select("*", pieces.decode("ids", file).alias("back")).collect()
-    assert all(r["ids"] == model.encode(r["text"] or "") for r in rows)
-    assert all(r["back"] == (r["text"] or "").replace("▁", " ") for r in rows)
+    rows = pieces.encode(frame(spark, texts), file).select("*", pieces.decode("ids", file).alias("back")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row["doc_id"]] or ""
+        assert row["ids"] == model.encode(text)
+        assert row["back"] == text.replace("▁", " ") and row["round_trip"] == ("▁" not in text)
 
 
 def test_unigram_pieces_by_total_score():
