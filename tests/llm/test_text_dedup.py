@@ -5,10 +5,11 @@ import random
 import re
 from collections import defaultdict
 
+import duckdb
 import pytest
 import xxhash
 
-from cinesift.llm import components, exact_dedup, line_dedup, simhash
+from cinesift.llm import components, exact_dedup, line_dedup, queries, simhash
 
 SPACE = "[\x20\x09-\x0D]"
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -158,3 +159,10 @@ def test_empty_tables(spark):
     assert exact_dedup.dedup_texts(docs, exact_dedup.new_index(spark)).count() == 0
     assert line_dedup.dedup_lines(docs, line_dedup.new_runs(spark)).count() == 0
     assert simhash.near_groups(docs).count() == 0
+
+
+def test_equal_documents_match_their_sql(spark, data_root):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{data_root}/sf0.01/documents.parquet')")
+    expected = sorted(con.execute(queries.EQUAL_DOCUMENTS_SQL).fetchall())
+    assert sorted(map(tuple, queries.equal_documents(spark, f"{data_root}/sf0.01").collect())) == expected
