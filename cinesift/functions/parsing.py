@@ -227,11 +227,6 @@ def as_date(text: Column, fmt: str = "yyyy-MM-dd") -> Column:
     return F.try_to_date(text, fmt)
 
 
-def coerce_numeric(c: Column, default: float = 0.0) -> Column:
-    """Lenient numeric cast with a default for anything unreadable."""
-    return F.coalesce(c.try_cast("double"), F.lit(default))
-
-
 def epoch_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to a zone-less timestamp in UTC, independent of the session zone."""
     return F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -29,11 +29,6 @@ def value_kind(v: Column) -> Column:
     )
 
 
-def is_json_null(v: Column) -> Column:
-    """True for a JSON null; false for any other value; NULL for an absent key."""
-    return F.is_variant_null(v)
-
-
 def has_value(v: Column) -> Column:
     """True when the value is present and not JSON null."""
     return v.isNotNull() & ~F.is_variant_null(v)

@@ -50,11 +50,6 @@ def value_counts(df: DataFrame, col: str, dropna: bool = True, count_name: str =
     return src.groupBy(c.alias(col)).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def most_frequent_first(counts: DataFrame, value: str, count_name: str = "count") -> DataFrame:
-    """Orders a frequency table: most frequent first, ties by value."""
-    return counts.orderBy(F.desc(count_name), F.col(quote(value)).asc_nulls_first())
-
-
 def value_counts_json(df: DataFrame, value: Column, name: str = "value_json", count_name: str = "records") -> DataFrame:
     """Frequencies of string-or-list values, compared as JSON text.
 

@@ -160,10 +160,12 @@ def catalog_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids on two or more lines: number of copies and of distinct lines among them.
 
     Two aggregates, both with partial aggregation: distinct lines first (NULL
-    equal to NULL), then per id.  A hot id never collects its lines in one task.
+    equal to NULL), then per id.  Lines are compared by digest, so only ids and
+    digests are shuffled, and a hot id never collects its lines in one task.
     """
     raw = _raw(spark, data_dir)
-    lines = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    line = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns)), 256))
+    lines = raw.groupBy("id", line.alias("line")).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = lines.groupBy("id").agg(
         F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows")
     )
