@@ -207,3 +207,41 @@ def test_licences_of_files_and_directories(spark):
         (4, None, None), (5, "GPL-3.0", "a/b/copying.txt"), (6, "MIT", "a/LICENSE"), (6, "MIT", "a/LICENSE"),
     ]
     assert licences.scan(files.where("doc_id < 0")).count() == 0
+
+
+# The headers that these licences ask for, in invented files.
+HEADERS = {
+    "GPL-3.0": """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */""",
+    "LGPL-2.1": """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# License as published by the Free Software Foundation; either
+# version 2.1 of the License, or (at your option) any later version.""",
+    "BSD-2-Clause": """Copyright (c) 2001, Ann Example
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Zlib": "// SPDX-License-Identifier: Zlib",
+    "(MIT OR Apache-2.0)": "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */ int x;",
+    "LicenseRef-All-Rights-Reserved": "Copyright 2001 Ann Example, all rights\nreserved.",
+    "Apache-2.0": "many other words stand here " * 20 + "and end. Licensed under the Apache License, Version 2.0. " + "More words follow it " * 20,
+}
+HEADERS["BSD-3-Clause"] = HEADERS["BSD-2-Clause"] + """
+3. Neither the name of Example Works nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission."""
+
+
+def test_standard_headers_tags_and_sentences_name_the_licence(spark):
+    plain = [(f"plain/{i}", "the words of this and that text are not a notice, or so it is in all of them") for i in range(200)]
+    files = [(f"{i}/code", text) for i, text in enumerate(HEADERS.values())]
+    found = {r["path"]: r["licence"] for r in licences.own_licences(spark.createDataFrame(files + plain, "path string, text string")).collect()}
+    assert found == {path: licence for (path, _), licence in zip(files, HEADERS)}
