@@ -31,7 +31,7 @@ UNREAD = re.compile(
     re.S | re.I,
 )
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""")
-ATTRIBUTE = re.compile(r"""\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'/=>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements that are part of a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
@@ -47,7 +47,12 @@ BOILERPLATE_NAMES = frozenset(
     " newsletter notice notification pager pagination popup promo promotion recommended related search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-PLAIN, CONTENT, FORM, HEADER, BOILERPLATE = range(5)
+#: Parts of a class name that say what an element has around or inside it, as in "has-sidebar", not what it is.
+MODIFIERS = frozenset("has have no non not with without hide show".split())
+#: Names of elements whose articles are comments, teasers or advertisements.
+OTHER_ARTICLES = frozenset("ad ads advert advertisement advertising comment comments recommended related sponsor sponsored".split())
+#: NAMED is boilerplate by its name only, and WRAPPED is an article within such an element.
+PLAIN, CONTENT, FORM, HEADER, BOILERPLATE, NAMED, WRAPPED = range(7)
 #: Elements that are boilerplate unless they hold the article.  A form with most of a page's text is only its frame.
 WEAK_TAGS = {"form": FORM, "header": HEADER}
 #: What an element's own word counts for, in units of the classifier's log-odds, and the costs of parting neighbours.
@@ -63,30 +68,51 @@ class Block:
     linked: int
 
 
+def _names(value: str) -> set[str]:
+    """The boilerplate names among the words of a class, id or role."""
+    words = [re.split(r"[-_]+", word) for word in value.split()]
+    return {parts[-1] for parts in words if MODIFIERS.isdisjoint(parts)} & BOILERPLATE_NAMES
+
+
 def _kind(tag: str, attributes: str, around: int) -> int:
     """What an element says about the text in it, given what the elements around it say."""
     if around == BOILERPLATE or tag in BOILERPLATE_TAGS:
         return BOILERPLATE
+    names = set()
     if attributes and tag not in ("html", "body"):
         for name, *values in ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values).lower()
-            if name == "style":
-                hidden = "display:none" in value.replace(" ", "")
-            elif name in ("hidden", "aria-hidden"):
-                hidden = value != "false"
-            else:
-                hidden = any(re.split(r"[-_]+", word)[-1] in BOILERPLATE_NAMES for word in value.split())
-            if hidden:
+            if name == "style" and "display:none" in value.replace(" ", ""):
                 return BOILERPLATE
-    if tag in CONTENT_TAGS:
+            if name in ("hidden", "aria-hidden") and value != "false":
+                return BOILERPLATE
+            if name in ("class", "id", "role"):
+                names |= _names(value)
+    if names & OTHER_ARTICLES:
+        return BOILERPLATE
+    if tag == "main":
         return CONTENT
-    if tag in WEAK_TAGS and around != CONTENT:
+    if names:
+        return NAMED
+    if tag == "article":
+        return WRAPPED if around in (NAMED, WRAPPED) else CONTENT
+    if around == NAMED:
+        return NAMED
+    if tag in WEAK_TAGS and around not in (CONTENT, WRAPPED):
         return WEAK_TAGS[tag]
     if tag == "form":
         return BOILERPLATE
     return around
 
 
+def _settle(found: list[Block]) -> list[Block]:
+    """Wrapped articles are the content of a page that has no other, and boilerplate elsewhere."""
+    wrapped = BOILERPLATE if any(block.kind == CONTENT for block in found) else CONTENT
+    for block in found:
+        block.kind = {NAMED: BOILERPLATE, WRAPPED: wrapped}.get(block.kind, block.kind)
+    return found
+
+
 def blocks(html: str | None) -> list[Block]:
     """The non-empty text blocks of a page, in order, with white space made single blanks."""
     found: list[Block] = []
@@ -134,7 +160,7 @@ def blocks(html: str | None) -> list[Block]:
             open_elements.append((tag, _kind(tag, attributes, open_elements[-1][1]), parent))
     parts.append(page[at:])
     end_block()
-    return found
+    return _settle(found)
 
 
 def text_features(block: Block) -> tuple[float, ...]:

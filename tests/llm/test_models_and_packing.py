@@ -175,6 +175,24 @@ def test_page_text_without_semantic_elements(spark):
     assert main_text.extract(pages.where("page_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article></div>",
+        "<div class='no-sidebar'><p>{}</div>",
+        "<div class='left-sidebar'><article><header>{}</header></article></div>",
+        "<div class=page-widget><main>{}</main><div><article>no</article></div></div>",
+        "<article aria-label='Hidden gems' data-hidden=1 title='class=ad'>{}</article>",
+        "<div id=sidebar><article>no</article></div><article>{}</article>",
+        "<article>{}</article><main hidden>no</main><div class=comments><article>no</article></div>",
+    ],
+)
+def test_names_of_wrappers_do_not_drop_the_article(page):
+    kinds = {b.text: b.kind for b in main_text.blocks(page.format("yes"))}
+    assert kinds.pop("yes") in (main_text.CONTENT, main_text.PLAIN)
+    assert set(kinds.values()) <= {main_text.BOILERPLATE}
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
