@@ -25,11 +25,15 @@ from pyspark.sql import functions as F
 
 from cinesift.llm.sampling import bounded_sample
 
-#: Elements without readable text, comments and declarations.
-UNREAD = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template|noscript|svg|iframe|object|select|textarea|button)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
+#: Comments, declarations and elements whose content is not markup.  Without an end they run to the end of the page.
+RAW = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style|title)\b(?:[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)|[^>]*+(?:>|\Z))|<[!?][^>]*>",
     re.S | re.I,
 )
+#: Other elements without readable text.  The end of an element around them ends them too.
+UNREAD_TAGS = frozenset("template noscript svg iframe object select textarea button".split())
+#: Those that cannot hold an article, so that its start ends them as well.
+SMALL_TAGS = frozenset("svg select textarea button".split())
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""")
 ATTRIBUTE = re.compile(r"""([^\s"'/=>][^\s/=>]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 #: Elements that are part of a line of text.
@@ -120,6 +124,7 @@ def blocks(html: str | None) -> list[Block]:
     parts: list[str] = []
     linked = elements = at = 0
     in_link = False
+    unread: list[str] = []  # an element without readable text, and what is open in it
 
     def end_block() -> None:
         nonlocal linked
@@ -131,14 +136,29 @@ def blocks(html: str | None) -> list[Block]:
             parts.clear()
         linked = 0
 
-    page = UNREAD.sub("", html or "")
+    page = RAW.sub("", html or "")
     for match in TAG.finditer(page):
-        if match.start() > at:
+        if match.start() > at and not unread:
             parts.append(page[at : match.start()])
             linked += in_link * (match.start() - at)
         at = match.end()
         closing, tag, attributes = match.groups()
         tag = tag.lower()
+        if unread:
+            if closing and tag in unread:
+                while unread.pop() != tag:
+                    pass
+                continue
+            if closing and tag not in VOID or tag in CONTENT_TAGS and unread[0] in SMALL_TAGS:
+                unread.clear()
+            else:
+                if tag not in VOID and not attributes.endswith("/") and not (tag in SMALL_TAGS and tag in unread and tag != "svg"):
+                    unread.append(tag)
+                continue
+        if tag in UNREAD_TAGS:
+            if not closing and not attributes.endswith("/"):
+                unread.append(tag)
+            continue
         if tag in INLINE:
             if tag == "br":
                 parts.append(" ")
@@ -158,7 +178,8 @@ def blocks(html: str | None) -> list[Block]:
             # paragraphs and list items belong to the element that holds them
             parent = open_elements[-1][2] if tag in ("p", "li") or tag[0] == "h" and tag[1:].isdigit() else elements
             open_elements.append((tag, _kind(tag, attributes, open_elements[-1][1]), parent))
-    parts.append(page[at:])
+    if not unread:
+        parts.append(page[at:])
     end_block()
     return _settle(found)
 

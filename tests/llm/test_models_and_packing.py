@@ -193,6 +193,27 @@ def test_names_of_wrappers_do_not_drop_the_article(page):
     assert set(kinds.values()) <= {main_text.BOILERPLATE}
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<svg class='icon' /><article>{}</article>",
+        "<nav><button>no</nav><article>{}</article>",
+        "<button>no<article>{}</article>",
+        "<div><select><option>no<option>no</div><p>{}",
+        "<p><noscript>no</p><p>{}</p><p><noscript>no</noscript></p>",
+        "<script src='a.js'/><p>{}</p><script>no</script><style>no",
+        "<template><article>no</article></template><p>{}<button>no <b>no</b></button></p><svg><g><text>no</text></g></svg>",
+        "<p>{}</p><button>no<button>no</button><!-- no",
+    ],
+)
+def test_elements_without_text_end_with_what_is_around_them(page):
+    assert [b.text for b in main_text.blocks(page.format("yes"))] == ["yes"]
+
+
+def test_a_button_or_an_icon_does_not_part_a_line():
+    assert [b.text for b in main_text.blocks("<p>one <svg><path d=x /></svg>two <button>no</button>three</p>")] == ["one two three"]
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):
