@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.llm import digest_index
-from cinesift.llm.staging import keep_ids, new_folder, stage
+from cinesift.llm.staging import keep_rows, new_folder, numbered, stage, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -39,52 +39,63 @@ def new_index(spark: SparkSession) -> TextIndex:
     return TextIndex(spark, path.rsplit("/", 1)[1].replace("-", "_"), path)
 
 
-def dedup_texts(docs: DataFrame, index: TextIndex) -> DataFrame:
-    """Decides for every row of ``docs`` whether it stays, and adds the new texts to ``index``.
-
-    Returns ``doc_id, keep_id, group_size, kept, digest``.  Within one load, of
-    equal texts the one with the most code points stays, then the smallest
-    ``doc_id``.  A text that the index already holds keeps its earlier document,
-    and ``group_size`` counts the copies in this load plus those in the index.
-    A null text equals an empty one; an empty table gives an empty result; only
-    ``doc_id`` and ``text`` are read, so other columns may have any name.
-    ``doc_id`` must be unique.
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
+def _decide(docs: DataFrame, index: TextIndex) -> DataFrame:
+    """What ``dedup_texts`` returns, and ``row``: the number of each row of the ``stored`` table ``docs``."""
+    text = F.coalesce(F.col("doc.text"), F.lit(""))
     digests = stage(
-        docs.select(
-            "doc_id",
+        numbered(docs.select("doc_id", "text")).select(
+            "row",
+            "doc.doc_id",
             F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"),
             F.char_length(text).alias("chars"),
         ),
         "digests",
     )
-    groups = digests.groupBy("digest").agg(
-        F.min(F.struct(-F.col("chars"), "doc_id")).getField("doc_id").alias("keep_id"),
-        F.count(F.lit(1)).alias("copies"),
+    first = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), "doc_id", "row"))
+    groups = stage(
+        digests.groupBy("digest")
+        .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
+        .select("digest", F.col("first.doc_id").alias("keep_id"), "copies", F.col("first.row").alias("keep_row")),
+        "text-groups",
     )
-    stored = index.read()
-    if stored is None:
-        decisions = stage(groups, "text-groups")
-        index.append(decisions)
+    earlier = index.read()
+    if earlier is None:
+        decisions = fresh = groups
     else:
-        groups = stage(groups, "text-groups")
-        fresh = stage(groups.join(stored.hint("merge"), "digest", "left_anti"), "new-texts")
-        known = groups.select("digest", F.col("copies").alias("more")).join(stored.hint("merge"), "digest")
-        decisions = stage(
-            fresh.unionByName(known.select("digest", "keep_id", (F.col("copies") + F.col("more")).alias("copies"))),
-            "text-decisions",
-        )
-        index.append(fresh)
+        fresh = stage(groups.join(earlier.hint("merge"), "digest", "left_anti"), "new-texts")
+        known = groups.select("digest", F.col("copies").alias("more")).join(earlier.hint("merge"), "digest")
+        known = stage(known.select("digest", "keep_id", (F.col("copies") + F.col("more")).alias("copies")), "known-texts")
+        # the stored document may be loaded again
+        again = digests.join(known, "digest").where("doc_id = keep_id").groupBy("digest")
+        again = again.agg(F.min_by("row", F.struct(-F.col("chars"), "row")).alias("keep_row"))
+        decisions = fresh.unionByName(known.join(again, "digest", "left"))
+    index.append(fresh.drop("keep_row"))
     return digests.join(decisions, "digest").select(
+        "row",
         "doc_id",
         "keep_id",
         F.col("copies").alias("group_size"),
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False)).alias("kept"),
         "digest",
     )
 
 
+def dedup_texts(docs: DataFrame, index: TextIndex) -> DataFrame:
+    """Decides for every row of ``docs`` whether it stays, and adds the new texts to ``index``.
+
+    Returns ``doc_id, keep_id, group_size, kept, digest``.  Within one load, of
+    equal texts the one with the most code points stays, then the smallest
+    ``doc_id``, null ones last, then the first row.  A text that the index
+    already holds keeps its earlier document, and ``group_size`` counts the
+    copies in this load plus those in the index.  A null text equals an empty
+    one; an empty table gives an empty result; only ``doc_id`` and ``text`` are
+    read, so other columns may have any name.  Ids may be null or repeat: one
+    row of each group stays.
+    """
+    return _decide(stored(docs), index).drop("row")
+
+
 def keep_first_copies(docs: DataFrame, index: TextIndex) -> DataFrame:
     """The rows of ``docs`` that stay after ``dedup_texts``, with their own columns."""
-    return keep_ids(docs, dedup_texts(docs, index).where("kept").select("doc_id"))
+    docs = stored(docs)
+    return keep_rows(docs, _decide(docs, index).where("kept").select("row"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cinesift.llm.components import smallest_reachable
-from cinesift.llm.staging import keep_ids, stage
+from cinesift.llm.staging import keep_rows, numbered, stage, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -213,5 +213,11 @@ def near_groups(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` that have the smallest ``doc_id`` of their near-duplicate group."""
-    return keep_ids(docs, near_groups(docs, words, radius).where("doc_id = component_id").select("doc_id"))
+    """One row of ``docs`` for each near-duplicate group: the smallest ``doc_id``, null ones last, then the first row."""
+    docs = stored(docs)
+    texts = numbered(docs.select("doc_id", "text"))
+    groups = near_groups(texts.select(F.col("row").alias("doc_id"), "doc.text"), words, radius)
+    ids = numbered(docs.select("doc_id")).select("row", F.col("doc.doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row")).getField("row")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    return keep_rows(docs, members.groupBy("component_id").agg(first.alias("row")).select("row"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinesift.settings import shared_dir
@@ -38,7 +39,32 @@ def stage(df: DataFrame, name: str, compression: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in the one column of ``ids``, with all their columns."""
-    wanted = ids.toDF("_wanted")
-    return docs.join(wanted, docs["doc_id"] == F.col("_wanted"), "left_semi")
+def stored(docs: DataFrame) -> DataFrame:
+    """``docs`` if its rows have places in Parquet files, or else a stored copy.
+
+    A table that was read from Parquet may have been filtered or lost columns,
+    but not joined or exploded since: that would repeat places.
+    """
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
+    except AnalysisException:
+        return stage(docs, "documents")
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: a number for every row of a ``stored`` table, the same in each reading, and its columns.
+
+    Rows count on over the files in path order.  The offsets are one row per file.
+    """
+    place = docs.metadataColumn("_metadata")
+    rows = docs.select(place["file_path"].alias("file"), place["row_index"].alias("at"), F.struct("*").alias("doc"))
+    ends = rows.groupBy("file").agg((F.max("at") + 1).alias("size"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.select("file", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    return rows.join(F.broadcast(offsets), "file").select((F.col("offset") + F.col("at")).alias("row"), "doc")
+
+
+def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of a ``stored`` table whose number is in the one column of ``rows``, with all their columns."""
+    return numbered(docs).join(rows.toDF("row"), "row", "left_semi").select("doc.*")

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import duckdb
 import pytest
@@ -154,6 +154,23 @@ def test_near_groups(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 5]
 
 
+def test_one_row_of_each_group_stays_with_null_and_repeated_ids(spark, scratch_dir):
+    words = {c: " ".join(f"{c}{i}" for i in range(50)) for c in "abcde"}  # made up for the test
+    rows = [
+        (None, words["a"]), (None, words["b"] + "  "), (1, words["b"]), (None, words["c"]), (2, words["c"]),
+        (3, words["d"]), (3, words["d"]), (3, words["e"]), (None, None), (None, ""),
+    ]
+    docs = spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, _metadata int")
+    docs.repartition(3).write.parquet(f"{scratch_dir}/docs")
+    for table in (docs, spark.read.parquet(f"{scratch_dir}/docs")):
+        exact = exact_dedup.keep_first_copies(table, exact_dedup.new_index(spark))
+        near = simhash.keep_one_per_group(table)
+        assert exact.columns == near.columns == docs.columns
+        for kept, b in ((exact, (None, words["b"] + "  ")), (near, (1, words["b"]))):
+            found = Counter((r["doc_id"], r["text"] or "") for r in kept.collect())
+            assert found == Counter([(None, words["a"]), b, (2, words["c"]), (3, words["d"]), (3, words["e"]), (None, "")])
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["x"]).where("doc_id < 0")
     assert exact_dedup.dedup_texts(docs, exact_dedup.new_index(spark)).count() == 0
