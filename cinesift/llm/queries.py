@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import exact_dedup, line_dedup, main_text, neighbours, packing, pieces, sharding, simhash, toxicity
+from cinesift.llm import (
+    exact_dedup, hard_negatives, line_dedup, main_text, manifest, mixing, neighbours, packing, pieces, sharding, simhash, toxicity,
+)
 
 #: A document with at least this score counts as toxic.
 TOXIC = 0.7
@@ -95,6 +97,39 @@ def piece_tokens(spark: SparkSession, data_dir: str, tokenizers: str | None = No
     return pieces.encode(read(spark, data_dir, "documents"), model).withColumn("n_ids", F.size("ids").cast("long"))
 
 
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mixes the sources of all documents by weight: how many words of each document a training run reads."""
+    return mixing.mix(read(spark, data_dir, "documents"), weights=(5, 2, 1), most=3)
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finds hard negatives for every fiftieth embedding; every seventh has been given a wrong label."""
+    vectors = read(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(
+        vectors.select(
+            F.col("vec_id").alias("id"),
+            label.alias("label"),
+            hard_negatives.whole_numbers(F.col("embedding"), 256).alias("vector"),
+            (F.col("vec_id") % 50 == 0).alias("anchor"),
+        )
+    )
+
+
+def verified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks a copy of all documents, in which every third lost its capitals, against their Merkle manifest."""
+    text, capitals = F.col("text"), line_dedup.CAPITALS
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate(text, capitals, capitals.lower())).otherwise(text)
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = read(spark, data_dir, "documents").select(
+        F.col("lang").alias("tree"),
+        F.col("doc_id").alias("key"),
+        manifest.leaf(*fields, text).alias("leaf"),
+        manifest.leaf(*fields, changed).alias("claimed"),
+    )
+    return manifest.check(manifest.build(rows)).withColumnsRenamed({"key": "doc_id", "proof": "proof_sha256"})
+
+
 # SQL (DuckDB dialect) stating the result of ``equal_documents`` over the table ``documents``.
 EQUAL_DOCUMENTS_SQL = r"""
 WITH texts AS (
