@@ -26,7 +26,14 @@ def parse_records(df: DataFrame, body: str = "body", order: str = "record_no") -
     body several times; filters are never pushed below a generator's output.
     """
     parsed = F.struct(F.from_json(F.col(body), RECORD_TYPE).alias("rec"))
-    return df.select(F.col(order), F.inline_outer(F.array(parsed)))
+    return df.select(F.col(order), F.inline_outer(F.transform(F.array(parsed), lambda p: F.struct(last_values(p["rec"]).alias("rec")))))
+
+
+def last_values(rec: Column) -> Column:
+    """The record with every key once; a key that the JSON text repeats keeps its last value."""
+    keys = F.array_distinct(F.map_keys(rec))
+    last = F.transform(keys, lambda k: F.element_at(F.filter(F.map_entries(rec), lambda e: e["key"] == k), -1)["value"])
+    return F.when(F.size(keys) < F.size(rec), F.map_from_arrays(keys, last)).otherwise(rec)
 
 
 def has_key(rec: Column, key: str) -> Column:

@@ -10,6 +10,7 @@ mix and a rerun over the same input finds its own streaming progress.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return df.checkpoint(eager=True)
+
+
+def stored_step(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder under the shared one and returns it read back from there.
+
+    Unlike a checkpoint, later jobs read only the columns that they need.
+    """
+    path = f"{shared_dir(df.sparkSession)}/cinesift-steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,9 +9,14 @@ setting ``cinesift.input.format`` chooses what every job reads: ``parquet`` or
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cinesift.functions.names import quote
+from cinesift.operators.records import RECORD_TYPE
+from cinesift.settings import stored_step
+from cinesift.sources import split_text
+
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, timestamp bigint"
 
 # Text that pandas' CSV reader treats as missing by default; the catalog export
@@ -43,55 +48,139 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read(spark, f"{place}.{ending}")
 
 
-def _numbered(files: DataFrame, items: Column) -> DataFrame:
-    """``record_no, item`` for the items of every file, counted from 1 over the files in path order."""
-    found = files.select("_file", F.posexplode(items).alias("_pos", "item"))
-    sizes = files.select("_file", F.coalesce(F.size(items), F.lit(0)).alias("_n"))
-    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return found.join(offsets, "_file").select((F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias("record_no"), "item")
+class DamagedInput(ValueError):
+    """An input file that cannot be read whole."""
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """``record_no, body`` from ``file, number, body``, counted from 1 over the files in path order."""
+    counts = records.groupBy("file").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("file", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return records.join(offsets, "file").select((F.col("_offset") + F.col("number") + 1).cast("bigint").alias("record_no"), "body")
+
+
+def _nesting(text: Column) -> Column:
+    """Brackets opened less brackets closed, of text without escapes that starts outside quotes."""
+    bare = F.regexp_replace(text, '"[^"]*+(?:"|$)', "")
+    return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
 
 
-def _whole_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("_file"), "value")
+def _json_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The text of JSON arrays cut at every closing brace: ``number`` counts the objects that ended before a piece.
+
+    An object ends at a brace outside quotes that leaves only the array open.
+    ``depth`` is the nesting after a piece and its brace.  The last piece of a
+    file counts a brace that it lacks, so an array that was closed ends at -1.
+    """
+    quotes = F.char_length("_plain") - F.char_length(F.replace("_plain", F.lit('"')))
+    parts = split_text.pieces(spark, path, "}").withColumn("_plain", F.regexp_replace("text", r"(?s)\\.", "__"))
+    # how the nesting changes if a piece starts outside quotes, or inside; its brace counts if it lies outside
+    parts = parts.select(
+        *split_text.PLACE,
+        "text",
+        (quotes % 2).alias("quotes"),
+        (_nesting(F.col("_plain")) - (1 - quotes % 2)).alias("outside"),
+        (_nesting(F.concat(F.lit('"'), "_plain")) - quotes % 2).alias("inside"),
+    )
+    found = split_text.with_total_before(stored_step(parts, "json-pieces"), F.col("quotes"), "opened")
+    quoted = F.col("opened") % 2 == 1
+    found = found.withColumn("change", F.when(quoted, F.col("inside")).otherwise(F.col("outside")))
+    found = split_text.with_total_before(found, F.col("change"), "depth")
+    found = found.withColumn("depth", F.col("depth") + F.col("change"))
+    ends = (F.col("depth") == 1) & ((F.col("opened") + F.col("quotes")) % 2 == 0)
+    found = split_text.with_total_before(found.withColumn("ends", ends), ends.cast("int"), "number")
+    return split_text.with_total_before(found, F.octet_length("text") + 1, "byte_offset")
+
+
+def _refuse(damage: Row | None) -> None:
+    if damage:
+        raise DamagedInput(f"{damage['file']} is damaged at or after byte {damage['byte_offset']}")
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
-    """A JSON array of objects per file to ``(record_no, body)``, in file order.
+    """A JSON array of objects per file to ``(record_no, body)``, in file order; ``body`` is each object's exact text.
 
-    A whole file is one value, so a single file must fit one task; many files
-    read in parallel.  ``body`` is each object as JSON text.
+    Many tasks read one file.  Raises :class:`DamagedInput` with the place of
+    the damage if a file is cut off or holds anything that is not JSON, so that
+    no later step takes part of a dump for the whole.  An object may name a key
+    twice.  An empty file has no records.
     """
-    found = _numbered(_whole_files(spark, path), F.from_json("value", "array<variant>"))
-    return found.select("record_no", F.to_json("item").alias("body"))
+    parts = _json_pieces(spark, path)
+    between_objects = (F.col("depth") - F.col("change") == 1) & (F.col("opened") % 2 == 0)
+    files = parts.groupBy("file").agg(
+        F.max_by("depth", F.struct("block", "at")).alias("depth"), F.coalesce(F.max(F.when(between_objects, F.col("byte_offset"))), F.lit(0)).alias("byte_offset")
+    )
+    # checked first, because an object that never ends would hold the rest of its file
+    _refuse(files.where("depth <> -1").orderBy("file").first())
+    items = split_text.joined(parts, ["file", "number"], "}", F.min("byte_offset").alias("byte_offset"), F.max("ends").alias("ends"))
+    start = F.when(F.col("ends"), F.locate("{", F.col("text"))).otherwise(F.char_length("text") + 1)
+    items = stored_step(
+        items.select(
+            "file",
+            "number",
+            "byte_offset",
+            F.substring("text", F.lit(1), start - 1).alias("before"),
+            F.when(F.col("ends"), F.concat(F.substring("text", start, F.char_length("text")), F.lit("}"))).alias("body"),
+        ),
+        "json-records",
+    )
+    first, ended = F.col("number") == 0, F.col("body").isNull()
+    between = (
+        F.when(first & ended, r"^\s*\[\s*\]\s*$").when(first, r"^\s*\[\s*$").when(ended, r"^\s*\]\s*$").otherwise(r"^\s*,\s*$")
+    )
+    good = F.regexp_like("before", between) & (ended | F.from_json("body", RECORD_TYPE).isNotNull())
+    _refuse(items.where(~good).orderBy("file", "number").first())
+    return _numbered(items.where(~ended))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One JSON object per line to ``(record_no, body)``, blank lines left out, in file order.
+    """One JSON object per line to ``(record_no, body)``, blank lines left out, in file order."""
+    lines = split_text.pieces(spark, path, "\n").withColumn("text", F.rtrim(F.col("text"), F.lit("\r")))
+    lines = split_text.with_total_before(lines.where("trim(text) <> ''"), F.lit(1), "number")
+    return _numbered(lines.withColumnRenamed("text", "body"))
 
-    As with arrays, a line's number comes from its file alone, never from how
-    Spark splits the input; a large dump should be many files.
+
+def recover_json_records(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of a damaged JSON array that has one object per line.
+
+    Returns ``file, position, byte_offset, body`` for every line but the array's
+    own brackets: its place among them from 1, its place in the file, and the
+    object's exact text, or null if the line isn't one whole object.  Damage to
+    one line never affects another.
     """
-    lines = F.filter(F.split("value", "\r?\n"), lambda line: F.trim(line) != "")
-    return _numbered(_whole_files(spark, path), lines).withColumnRenamed("item", "body")
+    lines = split_text.with_total_before(split_text.pieces(spark, path, "\n"), F.octet_length("text") + 1, "byte_offset")
+    held = lines.where(~F.regexp_like("text", F.lit(r"^\s*[\[\]]?\s*$")))
+    held = split_text.with_total_before(held, F.lit(1), "position")
+    body = F.regexp_replace("text", r",\s*$", "")
+    # neither a bracket nor a brace too many passes both of the outer tests
+    whole = (
+        F.json_object_keys(body).isNotNull()
+        & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+        & F.json_object_keys(F.concat(F.lit('{"":'), body, F.lit("}"))).isNotNull()
+    )
+    return held.select("file", (F.col("position") + 1).alias("position"), "byte_offset", F.when(whole, body).alias("body"))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The catalog export: every field as text, quoted multi-line fields allowed.
 
-    Missing-value tokens become NULL, as the export intended.  Multi-line CSV is
-    not splittable, so each file is one task; split large exports into files.
+    Missing-value tokens become NULL, as the export intended.  Many tasks read
+    one file: a line starts a record if the quotes before it are paired.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
+    options = {"header": "true", "escape": '"'}
+    columns = spark.read.options(**options).csv(path).columns
+    lines = split_text.pieces(spark, path, "\n").withColumn("text", F.rtrim(F.col("text"), F.lit("\r")))
+    quotes = F.char_length("text") - F.char_length(F.replace("text", F.lit('"')))
+    lines = split_text.with_total_before(lines, quotes, "opened")
+    starts = (F.col("opened") % 2 == 0).cast("int")
+    lines = split_text.with_total_before(lines.withColumn("starts", starts), F.col("starts"), "number")
+    # the first record of each file names the columns
+    records = split_text.joined(lines.withColumn("number", F.col("number") + F.col("starts")), ["file", "number"], "\n")
+    schema = ", ".join(f"{quote(c)} string" for c in columns)
+    raw = records.where("number > 1 AND text <> ''").select(F.from_csv("text", schema, options).alias("line")).select("line.*")
     return raw.select(
-        *[F.when(~F.coalesce(F.col(f"`{c}`").isin(MISSING_TOKENS), F.lit(False)), F.col(f"`{c}`")).alias(c)
-          for c in raw.columns]
+        *[F.when(~F.coalesce(F.col(quote(c)).isin(MISSING_TOKENS), F.lit(False)), F.col(quote(c))).alias(c) for c in raw.columns]
     )
 
 

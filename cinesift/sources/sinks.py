@@ -68,13 +68,13 @@ def _write(df: DataFrame, target: Target, mode: str, batch_size: int | None = No
     w.mode(mode).save()
 
 
-def _file_system(spark: SparkSession, *paths: str) -> tuple:
+def file_system(spark: SparkSession, *paths: str) -> tuple:
     """The file system of the paths, and each as its path object."""
     found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
     return (found[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), *found)
 
 
-def _rename(fs, old, new) -> None:
+def rename(fs, old, new) -> None:
     if not fs.rename(old, new):
         raise OSError(f"could not move {old} to {new}")
 
@@ -83,7 +83,7 @@ def write_replace(df: DataFrame, target: Target) -> int:
     """Replaces the stored table with ``df``; returns the rows written (counted in the same job).
 
     A Parquet table is written to a new folder first, so a failed write leaves
-    the old table as it was.  The old one stays beside it as ``<name>.old-...``
+    the old table as it was; so does a failed move of the new one into its place.  The old one stays beside it as ``<name>.old-...``
     until someone removes it.
     """
     obs = Observation("write_replace")
@@ -93,10 +93,16 @@ def write_replace(df: DataFrame, target: Target) -> int:
         return int(obs.get["rows"])
     place, tag = target.location.rstrip("/"), uuid.uuid4().hex[:8]
     _write(observed, Target.files(f"{place}.new-{tag}"), "errorifexists")
-    fs, table, new, old = _file_system(df.sparkSession, place, f"{place}.new-{tag}", f"{place}.old-{tag}")
-    if fs.exists(table):
-        _rename(fs, table, old)
-    _rename(fs, new, table)
+    fs, table, new, old = file_system(df.sparkSession, place, f"{place}.new-{tag}", f"{place}.old-{tag}")
+    replaced = fs.exists(table)
+    if replaced:
+        rename(fs, table, old)
+    try:
+        rename(fs, new, table)
+    except Exception:
+        if replaced:
+            rename(fs, old, table)
+        raise
     return int(obs.get["rows"])
 
 
@@ -143,11 +149,11 @@ def _rows_between(source: DataFrame, files: list[tuple[str, int, int]], low: int
 def _add_files(df: DataFrame, table: str) -> None:
     """Writes ``df`` to a folder that readers skip, then moves the finished files into the table."""
     spark = df.sparkSession
-    fs, place, loading = _file_system(spark, table, f"{table.rstrip('/')}/_loading-{uuid.uuid4().hex}")
+    fs, place, loading = file_system(spark, table, f"{table.rstrip('/')}/_loading-{uuid.uuid4().hex}")
     df.write.parquet(loading.toString())
     for file in fs.listStatus(loading):
         if file.getPath().getName().startswith("part-"):
-            _rename(fs, file.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place, file.getPath().getName()))
+            rename(fs, file.getPath(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place, file.getPath().getName()))
     fs.delete(loading, True)
 
 
