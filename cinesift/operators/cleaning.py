@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinesift.functions.names import quote
@@ -40,14 +40,12 @@ def drop_where(df: DataFrame, cond: Column) -> DataFrame:
 def dedupe_keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keeps the row with the smallest ``order`` per key; NULL keys form one group.
 
-    A grouped ``min_by`` rather than a window: partial aggregation runs before the
-    shuffle, so a key that holds a large share of the rows is reduced map-side
-    and never lands whole in one task.  ``order`` must be unique.
+    Every task first reduces its own rows to the first of each key, before they
+    are shuffled, so a key that holds a large share of the rows never lands
+    whole in one task.  ``order`` must be unique.
     """
-    others = [c for c in df.columns if c not in set(keys) and c != order]
-    aggs = [F.min(F.col(quote(order))).alias(order)]
-    aggs += [F.min_by(F.col(quote(c)), F.col(quote(order))).alias(c) for c in others]
-    return df.groupBy(*[F.col(quote(k)) for k in keys]).agg(*aggs).select(*df.columns)
+    first = Window.partitionBy(*[F.col(quote(k)) for k in keys]).orderBy(F.col(quote(order)))
+    return df.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

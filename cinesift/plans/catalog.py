@@ -152,7 +152,7 @@ def catalog_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_missing_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean catalog films whose title is NULL or empty."""
-    clean = catalog_clean(spark, data_dir)
+    clean, _ = clean_catalog(_raw(spark, data_dir))
     return cleaning.find_missing(clean, "title", blank=True).select("id", "imdb_id")
 
 

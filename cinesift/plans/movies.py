@@ -67,9 +67,7 @@ def build_movies(pairs: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, wiki_plan.TABLE)
-    wiki_plan.check_keys(wiki_plan.dense_keys(raw))
-    wiki = wiki_plan.typed_films(raw)
+    wiki = wiki_plan.typed_films(read_table(spark, data_dir, wiki_plan.TABLE))
     clean, _ = catalog_plan.clean_catalog(read_table(spark, data_dir, catalog_plan.TABLE))
     return joined_sources(wiki, clean)
 
@@ -142,7 +140,11 @@ def store_movies(spark: SparkSession, data_dir: str, movies: DataFrame) -> tuple
 
 
 def movies_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Builds the movies table, replaces the stored one, and returns it from storage."""
+    """Builds the movies table, replaces the stored one, and returns it from storage.
+
+    A dump that hardly has a needed key any more leaves the stored table as it was.
+    """
+    wiki_plan.check_keys(wiki_plan.dense_keys(read_table(spark, data_dir, wiki_plan.TABLE)))
     path, _ = store_movies(spark, data_dir, movies_table(spark, data_dir))
     return spark.read.parquet(path).select(*MOVIE_COLUMNS)
 

@@ -13,29 +13,12 @@ from pyspark.sql import functions as F
 
 from cinesift.sources.readers import RATINGS_SCHEMA
 from cinesift.sources.sinks import Target, write_append
-
-
-def _is_file(spark: SparkSession, path: str) -> bool:
-    if any(ch in path for ch in "*?[{"):
-        return False
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isFile()
+from cinesift.streaming.files import read_stream
 
 
 def read_rating_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rating files under ``path`` (a folder, or a single Parquet file) as a stream.
-
-    Each run takes all new files at once, unless ``max_files_per_trigger`` bounds a micro-batch.
-    """
-    reader = spark.readStream.schema(RATINGS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_file(spark, path):
-        parent, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(path)
+    """The rating files under ``path`` as a stream; see :func:`read_stream`."""
+    return read_stream(spark, path, RATINGS_SCHEMA, max_files_per_trigger)
 
 
 def stream_load(stream: DataFrame, target: str, checkpoint: str) -> None:
