@@ -83,14 +83,14 @@ def _json_pieces(spark: SparkSession, path: str) -> DataFrame:
         (_nesting(F.col("_plain")) - (1 - quotes % 2)).alias("outside"),
         (_nesting(F.concat(F.lit('"'), "_plain")) - quotes % 2).alias("inside"),
     )
-    found = split_text.with_total_before(stored_step(parts, "json-pieces"), F.col("quotes"), "opened")
+    sizes = {"opened": F.col("quotes"), "byte_offset": F.octet_length("text") + 1}
+    found = split_text.with_totals_before(stored_step(parts, "json-pieces"), **sizes)
     quoted = F.col("opened") % 2 == 1
     found = found.withColumn("change", F.when(quoted, F.col("inside")).otherwise(F.col("outside")))
-    found = split_text.with_total_before(found, F.col("change"), "depth")
+    found = split_text.with_totals_before(found, depth=F.col("change"))
     found = found.withColumn("depth", F.col("depth") + F.col("change"))
     ends = (F.col("depth") == 1) & ((F.col("opened") + F.col("quotes")) % 2 == 0)
-    found = split_text.with_total_before(found.withColumn("ends", ends), ends.cast("int"), "number")
-    return split_text.with_total_before(found, F.octet_length("text") + 1, "byte_offset")
+    return split_text.with_totals_before(found.withColumn("ends", ends), number=ends)
 
 
 def _refuse(damage: Row | None) -> None:
@@ -137,7 +137,7 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """One JSON object per line to ``(record_no, body)``, blank lines left out, in file order."""
     lines = split_text.pieces(spark, path, "\n").withColumn("text", F.rtrim(F.col("text"), F.lit("\r")))
-    lines = split_text.with_total_before(lines.where("trim(text) <> ''"), F.lit(1), "number")
+    lines = split_text.with_totals_before(lines.where("trim(text) <> ''"), number=F.lit(1))
     return _numbered(lines.withColumnRenamed("text", "body"))
 
 
@@ -149,9 +149,8 @@ def recover_json_records(spark: SparkSession, path: str) -> DataFrame:
     object's exact text, or null if the line isn't one whole object.  Damage to
     one line never affects another.
     """
-    lines = split_text.with_total_before(split_text.pieces(spark, path, "\n"), F.octet_length("text") + 1, "byte_offset")
-    held = lines.where(~F.regexp_like("text", F.lit(r"^\s*[\[\]]?\s*$")))
-    held = split_text.with_total_before(held, F.lit(1), "position")
+    lines = split_text.pieces(spark, path, "\n").withColumn("held", ~F.regexp_like("text", F.lit(r"^\s*[\[\]]?\s*$")))
+    lines = split_text.with_totals_before(lines, byte_offset=F.octet_length("text") + 1, position=F.col("held"))
     body = F.regexp_replace("text", r",\s*$", "")
     # neither a bracket nor a brace too many passes both of the outer tests
     whole = (
@@ -159,7 +158,7 @@ def recover_json_records(spark: SparkSession, path: str) -> DataFrame:
         & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
         & F.json_object_keys(F.concat(F.lit('{"":'), body, F.lit("}"))).isNotNull()
     )
-    return held.select("file", (F.col("position") + 1).alias("position"), "byte_offset", F.when(whole, body).alias("body"))
+    return lines.where("held").select("file", (F.col("position") + 1).alias("position"), "byte_offset", F.when(whole, body).alias("body"))
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -172,9 +171,9 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     columns = spark.read.options(**options).csv(path).columns
     lines = split_text.pieces(spark, path, "\n").withColumn("text", F.rtrim(F.col("text"), F.lit("\r")))
     quotes = F.char_length("text") - F.char_length(F.replace("text", F.lit('"')))
-    lines = split_text.with_total_before(lines, quotes, "opened")
+    lines = split_text.with_totals_before(lines, opened=quotes)
     starts = (F.col("opened") % 2 == 0).cast("int")
-    lines = split_text.with_total_before(lines.withColumn("starts", starts), F.col("starts"), "number")
+    lines = split_text.with_totals_before(lines.withColumn("starts", starts), number=starts)
     # the first record of each file names the columns
     records = split_text.joined(lines.withColumn("number", F.col("number") + F.col("starts")), ["file", "number"], "\n")
     schema = ", ".join(f"{quote(c)} string" for c in columns)

@@ -29,15 +29,15 @@ def pieces(spark: SparkSession, path: str, end: str) -> DataFrame:
     )
 
 
-def with_total_before(rows: DataFrame, amount: Column, name: str) -> DataFrame:
-    """Adds ``name``: the sum of ``amount`` over all earlier pieces of the same file."""
-    rows = rows.withColumn("_amount", amount.cast("long"))
-    blocks = rows.groupBy("file", "block").agg(F.sum("_amount").alias("_total"))
+def with_totals_before(rows: DataFrame, **amounts: Column) -> DataFrame:
+    """Adds a column for each of ``amounts``: its sum over all earlier pieces of the same file."""
+    rows = rows.withColumns({f"_{name}": amount.cast("long") for name, amount in amounts.items()})
+    blocks = rows.groupBy("file", "block").agg(*[F.sum(f"_{name}").alias(name) for name in amounts])
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("file", "block", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    starts = blocks.select("file", "block", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
     inside = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("_start") + F.coalesce(F.sum("_amount").over(inside), F.lit(0))
-    return rows.join(starts, ["file", "block"]).withColumn(name, before).drop("_amount", "_start")
+    before = {name: F.col(name) + F.coalesce(F.sum(f"_{name}").over(inside), F.lit(0)) for name in amounts}
+    return rows.join(starts, ["file", "block"]).withColumns(before).drop(*[f"_{name}" for name in amounts])
 
 
 def joined(rows: DataFrame, keys: list[str], end: str, *more: Column) -> DataFrame:
