@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinesift.llm import digest_index
+from cinesift.llm.digest_index import DigestTables
 from cinesift.llm.staging import new_folder, stage
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -29,20 +29,19 @@ class LineRuns:
     """
 
     def __init__(self, spark: SparkSession, name: str, path: str, fanout: int = 4, buckets: int | None = None):
-        self.spark, self.name, self.fanout = spark, name, fanout
-        self.buckets = buckets or digest_index.default_buckets(spark)
-        digest_index.create_database(spark, name, path)
+        self.fanout = fanout
+        self.tables = DigestTables(spark, name, path, "hash", buckets)
 
     def spans(self) -> list[tuple[int, int]]:
         """First and last batch of every run that is in use, in order."""
-        found = [tuple(map(int, t.split("_")[1:])) for t in digest_index.table_names(self.spark, self.name)]
+        found = [tuple(map(int, name.split("_")[1:])) for name in self.tables.names()]
         return sorted(s for s in found if not any(s != w and w[0] <= s[0] and s[1] <= w[1] for w in found))
 
     def read(self, span: tuple[int, int]) -> DataFrame:
-        return self.spark.table(f"`{self.name}`.`run_{span[0]}_{span[1]}`")
+        return self.tables.read(f"run_{span[0]}_{span[1]}")
 
     def _write(self, rows: DataFrame, span: tuple[int, int]) -> None:
-        digest_index.write_bucketed(rows, f"`{self.name}`.`run_{span[0]}_{span[1]}`", "hash", self.buckets)
+        self.tables.write(rows, f"run_{span[0]}_{span[1]}")
 
     def append(self, rows: DataFrame) -> None:
         """Adds the lines of one batch as a new run, then merges the newest runs while enough have one width."""
@@ -135,7 +134,7 @@ def drop_repeated(docs: DataFrame, repeats: DataFrame, least: int = 10) -> DataF
     )
 
 
-def dedup_lines(docs: DataFrame, runs: LineRuns, batches: int = 2, least: int = 10) -> DataFrame:
+def dedup_lines(docs: DataFrame, runs: LineRuns, batches: int = 4, least: int = 10) -> DataFrame:
     """Loads ``docs`` in ``batches`` by ascending ``doc_id`` and drops every repeated line.
 
     The result is that of ``drop_repeated`` and does not depend on ``batches``

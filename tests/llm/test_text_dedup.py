@@ -47,9 +47,10 @@ def expected_copies(texts):
     return {i: (min(g)[1], len(g)) for g in groups.values() for _, i in g}
 
 
-def test_exact_dedup_keeps_the_longest_copy(spark):
+@pytest.mark.parametrize("batches", [1, 4])
+def test_exact_dedup_keeps_the_longest_copy(spark, batches):
     docs = frame(spark, TEXTS, digest=["x"], kept=[None])
-    found = by_id(exact_dedup.dedup_texts(docs, exact_dedup.new_index(spark)))
+    found = by_id(exact_dedup.dedup_texts(docs, exact_dedup.new_index(spark), batches))
     assert {i: (r["keep_id"], r["group_size"]) for i, r in found.items()} == expected_copies(TEXTS)
     assert all(r["kept"] == (i == r["keep_id"]) for i, r in found.items())
     assert bytes(found[8]["digest"]) == hashlib.sha256(b"abc").digest()
@@ -69,6 +70,19 @@ def test_exact_dedup_of_a_second_load_keeps_what_is_stored(spark):
     assert index.read().count() == 3
 
 
+def test_another_session_continues_the_indexes(spark, scratch_dir):
+    sizes = []
+    for i, name in enumerate(["first", "second", "third"]):  # a catalog that does not know the tables yet
+        index = exact_dedup.TextIndex(spark, f"texts_{name}", f"{scratch_dir}/texts", buckets=3 + i)
+        found = exact_dedup.dedup_texts(spark.createDataFrame([(i, "a b" + " " * i), (10 + i, f"own {i}")], "doc_id long, text string"), index)
+        sizes.append({r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found.collect()})
+        runs = line_dedup.LineRuns(spark, f"lines_{name}", f"{scratch_dir}/lines", fanout=2, buckets=3 + i)
+        lines = spark.createDataFrame([(i, f"a line in every load\nand line {i} of its own")], "doc_id long, text string")
+        assert [r["n_dropped"] for r in line_dedup.dedup_lines(lines, runs, batches=1).collect()] == [min(i, 1)]
+    assert sizes == [{i: (0, i + 1, i == 0), 10 + i: (10 + i, 1, True)} for i in range(3)]
+    assert "Exchange" not in index.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def line_key(line):
     return re.sub(f"^{SPACE}+|{SPACE}+$", "", line).translate(ASCII_LOWER)
 
