@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinesift.functions.names import quote
+from cinesift.operators import running
+from cinesift.settings import stored_step
 
 
 def null_profile(
@@ -251,6 +253,36 @@ def pair_counts(df: DataFrame, x: Column, y: Column, fill: float | None = 0.0,
     return src.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
 
 
+def binned_pairs(pairs: DataFrame, bins: int = 10) -> DataFrame:
+    """Counts ``measure, x, y`` pairs in a grid whose size doesn't depend on the data.
+
+    Each measure's values other than 0 are dealt to about equally full bins from
+    1, for ``x`` and ``y`` apart; equal values share a bin, and 0 has bin 0.
+    Returns ``measure, x_bin, y_bin, pairs`` for the cells that occur, and the
+    smallest and greatest value of each bin: ``x_min, x_max, y_min, y_max``.
+    """
+    cells = stored_step(pairs.groupBy("measure", "x", "y").agg(F.count(F.lit(1)).alias("pairs")), "value-pairs")
+    sides = F.inline(F.array(*[F.struct(F.lit(s).alias("side"), F.col(s).alias("value")) for s in ("x", "y")]))
+    values = cells.select(F.col("measure"), "pairs", sides).groupBy("measure", "side", "value").agg(F.sum("pairs").alias("n"))
+    ranged = values.repartitionByRange("measure", "side", "value").withColumn("part", F.spark_partition_id())
+    ranged = stored_step(ranged.withColumn("of", F.struct("measure", "side")), "ranged-values")
+    counted = F.when(F.col("value") != 0, F.col("n")).otherwise(0)
+    totals = ranged.groupBy("of").agg(F.sum(counted).alias("total"))
+    place = running.with_totals_before(ranged, "of", "part", "value", smaller=counted).join(totals, "of")
+    number = F.when(F.col("value") == 0, 0).otherwise(F.expr(f"1 + {bins} * smaller div total")).cast("int")
+    place = stored_step(place.select("measure", "side", "value", number.alias("bin")), "value-bins")
+    ends = place.groupBy("measure", "side", "bin").agg(F.min("value").alias("least"), F.max("value").alias("most"))
+    grid = cells
+    for side in ("x", "y"):
+        own = place.where(F.col("side") == side).select("measure", F.col("value").alias(side), F.col("bin").alias(f"{side}_bin"))
+        grid = grid.join(own, ["measure", side])
+    grid = grid.groupBy("measure", "x_bin", "y_bin").agg(F.sum("pairs").alias("pairs"))
+    for side in ("x", "y"):
+        names = {"bin": f"{side}_bin", "least": f"{side}_min", "most": f"{side}_max"}
+        grid = grid.join(ends.where(F.col("side") == side).drop("side").withColumnsRenamed(names), ["measure", f"{side}_bin"])
+    return grid
+
+
 def pattern_coverage(df: DataFrame, text: Column, patterns: Mapping[str, str], total: str = "texts") -> DataFrame:
     """One row: non-null texts, and how many each named Java regex finds."""
     aggs = [F.count(text).alias(total)]

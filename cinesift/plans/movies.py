@@ -116,6 +116,19 @@ def compare_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_sources_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wiki and catalog values of four measures as grids of at most 11 by 11 cells, unknown as 0."""
+    measures = {"runtime": ("running_time", "runtime"), "budget": ("budget_wiki", "budget_kaggle"), "revenue": ("box_office", "revenue")}
+    known = [[name, *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in pair)] for name, pair in measures.items()]
+    known.append(["release_year", *(F.year(c).cast("double") for c in ("release_date_wiki", "release_date_kaggle"))])
+    rows = F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), x.alias("x"), y.alias("y")) for name, x, y in known]))
+    grid = profiling.binned_pairs(_pairs(spark, data_dir).select(rows).where("x IS NOT NULL AND y IS NOT NULL"))
+    columns = {f"{side}_{part}": f"{source}_{part}" for side, source in (("x", "wiki"), ("y", "catalog")) for part in ("bin", "min", "max")}
+    return grid.withColumnsRenamed(columns).select(
+        "measure", "wiki_bin", "catalog_bin", "pairs", "wiki_min", "wiki_max", "catalog_min", "catalog_max"
+    )
+
+
 def movies_original_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per catalog original language, NULL included."""
     return profiling.value_counts(_pairs(spark, data_dir), "original_language", dropna=False, count_name="pairs")

@@ -3,15 +3,16 @@
 Spark cuts a text file into blocks wherever a separator stands.  What a piece of
 text means may depend on all that comes before it: a quote may have been left
 open, or a bracket.  So each piece is first measured alone, and the measures are
-summed up over all earlier pieces: within a block by a window over its pieces,
-across blocks by a window over one row for each block.
+summed up over all earlier pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinesift.operators import running
+
 PLACE = ["file", "block", "at"]
 
 
@@ -31,13 +32,7 @@ def pieces(spark: SparkSession, path: str, end: str) -> DataFrame:
 
 def with_totals_before(rows: DataFrame, **amounts: Column) -> DataFrame:
     """Adds a column for each of ``amounts``: its sum over all earlier pieces of the same file."""
-    rows = rows.withColumns({f"_{name}": amount.cast("long") for name, amount in amounts.items()})
-    blocks = rows.groupBy("file", "block").agg(*[F.sum(f"_{name}").alias(name) for name in amounts])
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocks.select("file", "block", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts])
-    inside = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    before = {name: F.col(name) + F.coalesce(F.sum(f"_{name}").over(inside), F.lit(0)) for name in amounts}
-    return rows.join(starts, ["file", "block"]).withColumns(before).drop(*[f"_{name}" for name in amounts])
+    return running.with_totals_before(rows, *PLACE, **amounts)
 
 
 def joined(rows: DataFrame, keys: list[str], end: str, *more: Column) -> DataFrame:
