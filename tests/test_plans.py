@@ -61,3 +61,8 @@ def test_dedupe_uses_aggregation_not_window(spark, sf001):
 def test_filters_reach_the_scan(spark, sf001):
     plan = plan_text(catalog.catalog_video_value_counts(spark, sf001))
     assert "PushedFilters: [IsNotNull(adult), EqualTo(adult,False)" in plan
+
+
+def test_joining_both_sources_reads_the_dump_once(spark, sf001):
+    plan = plan_text(movies.sources_join(spark, sf001))
+    assert plan.count("wiki_records.parquet") == 1 and plan.count("from_json") == 1
