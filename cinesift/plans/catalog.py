@@ -35,8 +35,10 @@ LIST_CODES = {
     "spoken_languages": "iso_639_1",
 }
 LIST_TYPE = "array<struct<id string, iso_3166_1 string, iso_639_1 string, name string>>"
-# ``None`` outside quotes, with what stands before it; and a two-digit escape that is not itself escaped.
-BARE_NONE = r"""\G((?:[^'"N]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|N(?!one))*+)None"""
+# Python's constants in JSON; a constant outside quotes, with what stands before it; and a two-digit escape that
+# is not itself escaped.
+CONSTANTS = {"None": "null", "True": "true", "False": "false"}
+BARE = r"""\G((?:[^'"%s]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|%s(?!%s))*+)%s"""
 HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 LENIENT_DOUBLES = ["revenue", "runtime", "vote_average", "vote_count"]
 
@@ -96,10 +98,12 @@ def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_list_text(text: Column) -> Column:
     """The mappings of a list written as a Python literal; NULL if the text is anything else.
 
-    Such a text is JSON but for ``None``, ``\\x`` escapes and single quotes,
-    which the JSON reader can be told to accept.
+    Such a text is JSON but for ``None``, ``True`` and ``False``, ``\\x`` escapes
+    and single quotes, which the JSON reader can be told to accept.
     """
-    json = F.regexp_replace(text, BARE_NONE, "$1null")
+    json = text
+    for name, value in CONSTANTS.items():
+        json = F.regexp_replace(json, BARE % (name[0], name[0], name[1:], name), f"$1{value}")
     json = F.regexp_replace(json, HEX_ESCAPE, r"$1\\u00$2")
     options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
     return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(json, LIST_TYPE, options))
