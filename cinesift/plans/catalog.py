@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinesift.functions import parsing as P
+from cinesift.functions.literals import read_mappings
 from cinesift.operators import cleaning, profiling
 from cinesift.settings import store_path
 from cinesift.sources.readers import read_table
@@ -34,12 +35,7 @@ LIST_CODES = {
     "production_countries": "iso_3166_1",
     "spoken_languages": "iso_639_1",
 }
-LIST_TYPE = "array<struct<id string, iso_3166_1 string, iso_639_1 string, name string>>"
-# Python's constants in JSON; a constant outside quotes, with what stands before it; and a two-digit escape that
-# is not itself escaped.
-CONSTANTS = {"None": "null", "True": "true", "False": "false"}
-BARE = r"""\G((?:[^'"%s]|'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|%s(?!%s))*+)%s"""
-HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+LIST_KEYS = ["id", "iso_3166_1", "iso_639_1", "name"]
 LENIENT_DOUBLES = ["revenue", "runtime", "vote_average", "vote_count"]
 
 
@@ -95,26 +91,12 @@ def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean
 
 
-def read_list_text(text: Column) -> Column:
-    """The mappings of a list written as a Python literal; NULL if the text is anything else.
-
-    Such a text is JSON but for ``None``, ``True`` and ``False``, ``\\x`` escapes
-    and single quotes, which the JSON reader can be told to accept.
-    """
-    json = text
-    for name, value in CONSTANTS.items():
-        json = F.regexp_replace(json, BARE % (name[0], name[0], name[1:], name), f"$1{value}")
-    json = F.regexp_replace(json, HEX_ESCAPE, r"$1\\u00$2")
-    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
-    return F.when(text.rlike(r"(?s)^\s*\[.*\]\s*$"), F.from_json(json, LIST_TYPE, options))
-
-
 def list_entries(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The list texts of the clean catalog as rows, and the texts that cannot be read."""
     fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in LIST_CODES])
     texts = clean.select(F.col("id").alias("kaggle_id"), F.inline(fields)).where("text is not null")
-    read = texts.withColumn("entries", read_list_text(F.col("text")))
-    unread = F.col("entries").isNull() | F.exists("entries", lambda e: e.isNull())
+    read = texts.withColumn("entries", read_mappings(F.col("text"), LIST_KEYS))
+    unread = F.col("entries").isNull()
     code = F.coalesce(*[F.when(F.col("field") == f, F.col(key)) for f, key in LIST_CODES.items()])
     rows = read.where(~unread).select("kaggle_id", "field", F.inline("entries"))
     return rows.select("kaggle_id", "field", code.alias("code"), "name").distinct(), read.where(unread).select("kaggle_id", "field", "text")

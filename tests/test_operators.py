@@ -5,8 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cinesift.functions.literals import read_mappings
 from cinesift.operators import cleaning, profiling, reconcile, reshape, rows
-from cinesift.plans.catalog import read_list_text
 
 
 def test_out_of_domain_counts_null_as_outside(spark):
@@ -174,5 +174,5 @@ def test_exact_quantiles_match_sorting(spark, values, parts):
 
 def test_lists_with_other_keys_and_constants_are_read(spark):
     texts = ["[{'id': 1, 'adult': False, 'name': 'True None'}]", "[{'name': \"It's False\", 'x': True, 'id': None}]", "[{'id': Nope}]"]
-    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(read_list_text(F.col("t")).alias("v")).collect()
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(read_mappings(F.col("t"), ["id", "name"]).alias("v")).collect()
     assert [[(e.id, e.name) for e in r.v] if r.v else None for r in rows] == [[("1", "True None")], [(None, "It's False")], None]
