@@ -17,14 +17,14 @@ import os
 
 from pyspark.sql import SparkSession
 
-from cinesift.plans import catalog, links, movies, ratings, refresh, run, wiki
+from cinesift.plans import catalog, estimates, link_repair, links, movies, rating_profiles, ratings, refresh, run, similar, wiki
 from cinesift.sources.readers import FORMAT_CONF
 from cinesift.sources.sinks import Target
 
 
 def jobs() -> dict:
     found = {}
-    for module in (catalog, links, movies, ratings, refresh, wiki, run):
+    for module in (catalog, estimates, link_repair, links, movies, rating_profiles, ratings, refresh, similar, wiki, run):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):

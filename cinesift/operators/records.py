@@ -385,3 +385,31 @@ def records_to_table(
     names = unique_column_names(keys, reserved=[order])
     cols = [V.sql_value(F.col(rec)[k]).alias(n) for k, n in zip(keys, names)]
     return df.select(F.col(order), *cols)
+
+
+def key_types(df: DataFrame, rec: str = "rec", order: str = "record_no") -> dict[str, str]:
+    """The narrowest type that holds all values of each key, keys in first-appearance order.
+
+    Whole numbers and decimals share a decimal type.  Where values have nothing
+    in common, or are objects, whose fields may differ from record to record,
+    the type is ``VARIANT``.  Only keys and types reach the driver.
+    """
+    entries = df.select(F.col(order), F.posexplode(F.col(rec)).alias("pos", "key", "value"))
+    found = entries.groupBy("key").agg(
+        F.min(F.struct(F.col(order), F.col("pos"))).alias("first"), F.schema_of_variant_agg(F.col("value")).alias("type")
+    )
+    types = {row["key"]: row["type"] for row in found.orderBy("first").select("key", "type").collect()}
+    return {key: "VARIANT" if "OBJECT<" in type_ or "VOID" in type_ else type_ for key, type_ in types.items()}
+
+
+def records_to_typed_table(df: DataFrame, types: dict[str, str] | None = None, rec: str = "rec", order: str = "record_no") -> DataFrame:
+    """One column per key, of the type that all its values share; an absent key or a JSON null is SQL NULL.
+
+    Without ``types`` a job over the same records finds them first.
+    """
+    if types is None:
+        types = key_types(df, rec, order)
+    names = unique_column_names(list(types), reserved=[order])
+    values = {key: V.sql_value(F.col(rec)[key]) for key in types}
+    typed = [values[key] if type_ == "VARIANT" else F.variant_get(values[key], "$", type_) for key, type_ in types.items()]
+    return df.select(F.col(order), *[column.alias(name) for column, name in zip(typed, names)])

@@ -299,6 +299,11 @@ def wiki_records_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.records_to_table(parsed(_raw(spark, data_dir)))
 
 
+def wiki_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One column per key found anywhere in the dump, of the type that all its values share."""
+    return records.records_to_typed_table(parsed(_raw(spark, data_dir)))
+
+
 def wiki_film_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """``record_no`` of the film records."""
     return films(parsed(_raw(spark, data_dir))).select("record_no")
