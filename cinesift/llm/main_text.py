@@ -14,6 +14,7 @@ over to blocks in plain elements.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -27,7 +28,7 @@ from cinesift.llm.sampling import bounded_sample
 
 #: Comments, declarations and elements whose content is not markup.  Without an end they run to the end of the page.
 RAW = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title)\b(?:[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)|[^>]*+(?:>|\Z))|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title)\b(?:[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)|[^>]*+(?:>|\Z))|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 #: Other elements without readable text.  The end of an element around them ends them too.
@@ -121,6 +122,7 @@ def blocks(html: str | None) -> list[Block]:
     """The non-empty text blocks of a page, in order, with white space made single blanks."""
     found: list[Block] = []
     open_elements = [("", PLAIN, 0)]
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = elements = at = 0
     in_link = False
@@ -137,7 +139,7 @@ def blocks(html: str | None) -> list[Block]:
         linked = 0
 
     page = RAW.sub("", html or "")
-    for match in TAG.finditer(page):
+    for match in TAG.finditer(page, 0, page.rfind(">") + 1):
         if match.start() > at and not unread:
             parts.append(page[at : match.start()])
             linked += in_link * (match.start() - at)
@@ -167,17 +169,19 @@ def blocks(html: str | None) -> list[Block]:
             continue
         end_block()
         if closing:
-            for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == tag:
-                    del open_elements[depth:]
+            while open_tags[tag]:
+                ended = open_elements.pop()[0]
+                open_tags[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID:
             if tag == open_elements[-1][0] and tag in ("p", "li", "td", "tr", "dt", "dd", "option"):
-                open_elements.pop()  # a new one ends the one before
+                open_tags[open_elements.pop()[0]] -= 1  # a new one ends the one before
             elements += 1
             # paragraphs and list items belong to the element that holds them
             parent = open_elements[-1][2] if tag in ("p", "li") or tag[0] == "h" and tag[1:].isdigit() else elements
             open_elements.append((tag, _kind(tag, attributes, open_elements[-1][1]), parent))
+            open_tags[tag] += 1
     if not unread:
         parts.append(page[at:])
     end_block()
@@ -223,37 +227,54 @@ def train(pages: DataFrame, most_pages: int = 2000) -> np.ndarray:
 
 
 def cut(gains: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
-    """Labels by minimum cut: a positive gain pulls to True, an edge costs its weight when its ends differ."""
+    """Labels by minimum cut: a positive gain pulls to True, an edge costs its weight when its ends differ.
+
+    Blocks that pull to True send their gain, one after another, to the nearest
+    ones that pull to False.  What a block with gain to spare still reaches is
+    cut off from them for good, so it is labelled True and never searched again.
+    """
     room: list[dict[int, float]] = [{} for _ in gains]
     for a, b, weight in edges:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
     left = list(gains)  # what the terminals can still give or take
-    while True:
-        came = {i: -1 for i, gain in enumerate(left) if gain > 1e-9}
-        queue, end = list(came), -1
-        for node in queue:
-            for other, free in room[node].items():
-                if free > 1e-9 and other not in came:
+    stays = [False] * len(gains)
+    for source in range(len(gains)):
+        while left[source] > 1e-9 and not stays[source]:
+            came, full = {source: -1}, False
+            queue = [source]
+            for node in queue:
+                for other, free in room[node].items():
+                    if free <= 1e-9 or other in came or stays[other]:
+                        continue
                     came[other] = node
                     queue.append(other)
                     if left[other] < -1e-9:
-                        end = other
-                        break
-            if end >= 0:
-                break
-        if end < 0:
-            return [i in came for i in range(len(gains))]
-        path, node = [], end
-        while came[node] >= 0:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(left[node], -left[end], *(room[a][b] for a, b in path))
-        left[node] -= flow
-        left[end] += flow
-        for a, b in path:
-            room[a][b] -= flow
-            room[b][a] += flow
+                        full = _send(room, left, came, source, other)
+                        if full or left[source] <= 1e-9:
+                            break
+                if full or left[source] <= 1e-9:
+                    break
+            else:
+                for node in queue:
+                    stays[node] = True
+    return stays
+
+
+def _send(room: list[dict[int, float]], left: list[float], came: dict[int, int], source: int, end: int) -> bool:
+    """Sends as much as fits from ``source`` to ``end``; whether that fills an edge on the way."""
+    path, node = [], end
+    while node != source:
+        path.append((came[node], node))
+        node = came[node]
+    narrowest = min(room[a][b] for a, b in path)
+    flow = min(left[source], -left[end], narrowest)
+    left[source] -= flow
+    left[end] += flow
+    for a, b in path:
+        room[a][b] -= flow
+        room[b][a] += flow
+    return narrowest - flow <= 1e-9
 
 
 def main_text(html: str | None, weights: np.ndarray) -> str:
