@@ -19,6 +19,7 @@ from cinesift.settings import checkpoint_path, store_path
 from cinesift.sources.positions import file_offsets, with_file_position
 from cinesift.sources.readers import input_format, read_table
 from cinesift.sources.sinks import Target, append_in_batches
+from cinesift.streaming import arrivals
 from cinesift.streaming import ratings as stream
 
 TABLE = "ratings"
@@ -119,6 +120,11 @@ def ratings_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("arrival_no", *COLUMNS, "newest_before", "seconds_late")
 
 
+def rating_arrivals_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that arrived late or a second time, told apart while the arrivals are read as a stream."""
+    return arrivals.follow(spark, f"{data_dir.rstrip('/')}/rating_arrivals.parquet", store_path(spark, data_dir, "rating_arrivals"))
+
+
 def current_ratings(log: DataFrame) -> DataFrame:
     """One rating for each user and film: the newest, and of equally new ones the highest.
 
@@ -226,3 +232,13 @@ CURRENT_SQL = """
 SELECT userId, movieId, rating, timestamp FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY timestamp DESC NULLS LAST, rating DESC) = 1
 """
+
+ARRIVALS_CHECKED_SQL = """
+WITH a AS (SELECT *, min(arrival_no) OVER (PARTITION BY userId, movieId, rating, timestamp) AS first_no,
+                  max(timestamp) OVER (PARTITION BY userId ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+           FROM rating_arrivals)
+SELECT arrival_no, userId, movieId, rating, timestamp, CASE WHEN first_no < arrival_no THEN 'repeated' ELSE 'late' END AS kind,
+       CASE WHEN first_no < arrival_no THEN first_no END AS first_arrival,
+       CASE WHEN timestamp < newest THEN newest - timestamp END AS seconds_late
+FROM a WHERE first_no < arrival_no OR timestamp < newest
+"""

@@ -65,5 +65,7 @@ class EpochTables:
             return
         folder = self.new_folder()
         for name, rows in tables.items():
-            rows.repartition("part").write.partitionBy("part").parquet(f"{folder}/{name}")
+            # a partitioned table without rows would have no file to tell its columns
+            parts = [] if rows.isEmpty() else ["part"]
+            rows.repartition("part").write.partitionBy(*parts).parquet(f"{folder}/{name}")
         self.store(folder, "base", epoch)
