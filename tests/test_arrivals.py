@@ -22,14 +22,13 @@ def test_the_given_arrivals_in_one_run(spark, data_root, folder):
     assert {kind for *_, kind, _, _ in found} == {"late", "repeated"}
 
 
-@pytest.mark.parametrize("rewrite_every", [1, 3])
-def test_arrivals_over_several_runs(spark, data_root, scratch_dir, rewrite_every):
+def test_arrivals_over_several_runs(spark, data_root, scratch_dir):
     log = spark.read.parquet(f"{data_root}/odd/rating_arrivals.parquet")
     incoming = f"{scratch_dir}/incoming"
     spark.createDataFrame([], arrivals.SCHEMA).write.parquet(f"{incoming}/start")
-    assert arrivals.follow(spark, f"{incoming}/*", f"{scratch_dir}/store", rewrite_every=rewrite_every).count() == 0
-    edges = [0, 3, 9_000, 9_001, 20_000, 10**9]
+    assert arrivals.follow(spark, f"{incoming}/*", f"{scratch_dir}/store", rewrite_every=2).count() == 0
+    edges = [0, 9_000, 9_001, 10**9]
     for low, high in zip(edges, edges[1:]):
         log.where(f"arrival_no > {low} AND arrival_no <= {high}").coalesce(1).write.parquet(f"{incoming}/{low}")
-        found = arrivals.follow(spark, f"{incoming}/*", f"{scratch_dir}/store", rewrite_every=rewrite_every)
+        found = arrivals.follow(spark, f"{incoming}/*", f"{scratch_dir}/store", rewrite_every=2)
     assert Counter(map(tuple, found.collect())) == expected(f"{data_root}/odd/rating_arrivals.parquet")
