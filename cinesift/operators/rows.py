@@ -55,28 +55,32 @@ def late_arrivals(
     Rows with a NULL time are never late and do not count as newer.
 
     Per (entity, block) a small summary holds the newest time; a window over
-    those summaries gives the newest time of all earlier blocks, and a window
-    inside one (entity, block) adds the earlier rows of the same block.  No
-    window partition is larger than one block, so an entity that holds a large
-    share of the log is spread over many tasks instead of one.
+    those summaries gives the newest time of all earlier blocks.  That time then
+    stands as a row of its own before the rows of the block, so that one window
+    inside each (entity, block) finds the newest of all earlier rows, and rows
+    are sorted once.  No window partition is larger than one block, so an entity
+    that holds a large share of the log is spread over many tasks instead of one.
     """
     t, e = F.col(quote(event_time)), F.col(quote(entity))
     names = [f"_block{i}" for i in range(len(blocks))]
-    rows = df.filter(t.isNotNull()).withColumns(dict(zip(names, blocks)))
+    rows = df.filter(t.isNotNull() & e.isNotNull()).withColumns(dict(zip(names, blocks)))
     before = Window.partitionBy(quote(entity)).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         rows.groupBy(e.alias(entity), *names)
-        .agg(F.max(t).alias("_block_max"))
-        .withColumn("_before_block", F.max("_block_max").over(before))
-        .drop("_block_max")
+        .agg(F.max(t).alias("_newest"))
+        .select(quote(entity), *names, F.max("_newest").over(before).alias(event_time), F.lit(True).alias("_start"))
+        .filter(t.isNotNull())
     )
-    within = Window.partitionBy(quote(entity), *names).orderBy(*[quote(c) for c in order]).rowsBetween(
-        Window.unboundedPreceding, -1
+    within = (
+        Window.partitionBy(quote(entity), *names)
+        .orderBy(F.desc("_start"), *[quote(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     marked = (
-        rows.join(summary, [entity, *names], "inner")
-        .withColumn("newest_before", F.greatest(F.col("_before_block"), F.max(t).over(within)))
-        .filter(t < F.col("newest_before"))
+        rows.withColumn("_start", F.lit(False))
+        .unionByName(summary, allowMissingColumns=True)
+        .withColumn("newest_before", F.max(t).over(within))
+        .filter(~F.col("_start") & (t < F.col("newest_before")))
         .withColumn("seconds_late", F.col("newest_before") - t)
     )
-    return marked.drop(*names, "_before_block")
+    return marked.drop(*names, "_start")

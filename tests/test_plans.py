@@ -66,3 +66,9 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_joining_both_sources_reads_the_dump_once(spark, sf001):
     plan = plan_text(movies.sources_join(spark, sf001))
     assert plan.count("wiki_records.parquet") == 1 and plan.count("from_json") == 1
+
+
+def test_late_arrivals_sort_short_rows_once(spark, sf001):
+    plan = plan_text(ratings.ratings_late_arrivals(spark, sf001))
+    assert "SortMergeJoin" not in plan
+    assert not [line for line in plan.splitlines() if "Sort [userId" in line and "_file" in line]
