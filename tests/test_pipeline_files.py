@@ -284,3 +284,18 @@ def test_genre_ratings_count_current_ratings_once(spark):
                (10, "spoken_languages", "en", "English")]
     found = movies.genre_ratings(spark.createDataFrame(entries, "kaggle_id long, field string, code string, name string"), current)
     assert sorted(tuple(r) for r in found.collect()) == [("Drama", 1969, 1, 1, 2.0), ("Drama", 1971, 1, 2, 4.0)]
+
+
+def test_converted_logs_are_cut_for_batches(spark, scratch_dir, monkeypatch):
+    from cinesift.plans import ratings as ratings_plan
+
+    log = spark.range(25).selectExpr("id userId", "id movieId", "4.0D rating", "id timestamp")
+    log.coalesce(1).write.option("header", True).csv(f"{scratch_dir}/ratings.csv")
+    monkeypatch.setattr(ratings_plan, "BATCH_ROWS", 10)
+    spark.conf.set(readers.FORMAT_CONF, "original")
+    try:
+        found = ratings_plan.loadable(spark, scratch_dir).selectExpr("_metadata.file_path file", "userId").collect()
+    finally:
+        spark.conf.unset(readers.FORMAT_CONF)
+    files = sorted({r.file for r in found})
+    assert [sorted(r.userId for r in found if r.file == f) for f in files] == [list(range(10)), list(range(10, 20)), list(range(20, 25))]
