@@ -14,63 +14,96 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinesift.llm.staging import stage
 
-#: A blank that another white-space character or the end follows: there, splitting at blanks changes the tokens.
-JOINED_BLANK = re.compile(r" (?=\s|$)")
-#: Characters tokenized at a time, and words whose tokens are remembered.
-TEXT_CHUNK, WORDS = 1 << 21, 1 << 18
+#: A blank that another white-space character, a marked blank (``\0``) or the end follows: splitting there changes the tokens.
+JOINED_BLANK = r" ([\x00\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
+#: Bytes of text whose words are tokenized together, what a row counts besides its text, and words in one call.
+TEXT_CHUNK, ROW, WORDS = 1 << 25, 64, 1000
 #: Tasks whose open sequences are packed together at the end.
 TASKS_TOGETHER = 256
 
 
 class WordEncoder:
-    """Token ids of texts, remembering the ids of words already seen.
+    """Token ids of texts, for which every different word is tokenized once.
 
-    Byte-level tokenizers put a single blank with the word after it, so a text
-    can be tokenized word by word.  Texts where that does not hold (runs of
-    white space, or a special token's name in the text) are tokenized whole.
+    Byte-level tokenizers put the blank before a word with that word, so a text
+    can be tokenized word by word; other white space stays with the word before
+    it.  Texts with a special token's name or a zero character are tokenized
+    whole.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([r"\x00", *special])
         vocabulary_ids = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary_ids.values(), default=0) + 1, bool)  # ids whose token begins with a blank
         self.begins[[i for token, i in vocabulary_ids.items() if token[0] == "\u0120"]] = True
-        self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, "<u4").tobytes() for one in found]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's ids.  One text a call: what the library keeps for a token takes far more memory than its id."""
+        return [np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4") for text in texts]
 
-    def _learn(self, words: list[str]) -> None:
-        """Tokenizes new words: those that begin with a blank as one text, cut again at the tokens with a blank."""
-        led = [word for word in words if word[:1] == " "]
-        ids = np.frombuffer(self._encode(["".join(led)])[0], "<u4")
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of words that follow a blank: tokenized as texts of many words, cut again at the tokens with a blank."""
+        groups = pa.ListArray.from_arrays(pa.array([*range(0, len(words), WORDS), len(words)], pa.int32()), words.cast(pa.string()))
+        ids = np.concatenate([np.array([], "<u4"), *self._encode([f" {text}" for text in pc.binary_join(groups, " ").to_pylist()])])
         starts = np.flatnonzero(self.begins[ids])
-        data, cuts = ids.tobytes(), [*(4 * starts).tolist(), 4 * len(ids)]
-        self.known.update(zip(led, [data[i:j] for i, j in zip(cuts, cuts[1:])], strict=True))
-        bare = [word for word in words if word[:1] != " "]
-        self.known.update(zip(bare, self._encode(bare)))
+        if len(starts) != len(words):
+            raise ValueError("the vocabulary does not keep a blank with the word after it")
+        return _binaries(4 * np.append(starts, len(ids)), pa.py_buffer(ids))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
-        whole = [i for i, t in enumerate(texts) if JOINED_BLANK.search(t) or any(s in t for s in self.special)]
-        out = dict(zip(whole, self._encode([texts[i] for i in whole])))
-        words = {i: t.replace(" ", "\0 ").split("\0") for i, t in enumerate(texts) if i not in out and "\0" not in t}
-        rest = [i for i in range(len(texts)) if i not in out and i not in words]
-        out.update(zip(rest, self._encode([texts[i] for i in rest])))
-        if len(self.known) > WORDS:
-            self.known.clear()
-        self._learn(list(set().union(*words.values()).difference(self.known)))
-        for i, parts in words.items():
-            out[i] = b"".join(map(self.known.__getitem__, parts))
-        return [out[i] for i in range(len(texts))]
+        whole = pc.match_substring_regex(texts, self.whole)
+        marked = pc.if_else(whole, "", texts)
+        for _ in range(2):  # a match takes the next blank along, which may be a joined one too
+            marked = pc.replace_substring_regex(marked, JOINED_BLANK, "\0\\1")
+        split = pc.split_pattern(marked, " ")
+        words, ends = split.flatten(), split.offsets.to_numpy()
+        first = np.zeros(len(words), bool)
+        first[ends[:-1]] = True
+        later = words.filter(pa.array(~first)).dictionary_encode()
+        joined = pc.match_substring(later.dictionary, "\0")
+        spaced = [f" {word}".replace("\0", " ") for word in later.dictionary.filter(joined).to_pylist()]
+        begins = pc.if_else(whole, texts, pc.replace_substring(words.filter(pa.array(first)), "\0", " ")).to_pylist()
+        alone = pa.array([ids.tobytes() for ids in self._encode(spaced + begins)], pa.large_binary())
+        known = pa.concat_arrays([self._encode_words(later.dictionary.filter(pc.invert(joined))), alone])
+        place = np.empty(len(joined), np.int64)  # of each different word in ``known``
+        place[np.argsort(joined.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(joined))
+        places = np.empty(len(words), np.int64)
+        places[~first] = place[later.indices.to_numpy()]
+        places[first] = len(joined) + np.arange(len(texts))
+        _, offsets, ids = known.take(pa.array(places)).buffers()
+        return _binaries(np.frombuffer(offsets, np.int64)[ends], ids)
+
+
+def _binaries(offsets: np.ndarray, data: pa.Buffer) -> pa.Array:
+    """The stretches of ``data`` between neighbouring offsets."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets.astype(np.int64)), data])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of about ``TEXT_CHUNK`` bytes, however long the texts are."""
+    held: list[pa.RecordBatch] = []
+    filled = 0
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends = filled + np.cumsum(sizes + ROW, dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // TEXT_CHUNK, prepend=0)) + 1).tolist()]
+        for at, to in zip(cuts, cuts[1:]):
+            yield pa.Table.from_batches([*held, batch.slice(at, to - at)])
+            held = []
+        held.append(batch.slice(cuts[-1]))
+        filled = int(ends[-1]) % TEXT_CHUNK if len(ends) else filled
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 class OpenSequences:
@@ -141,23 +174,19 @@ def _place(vocabulary: str, end_id: int, size: int, most: int):
             rows.clear()
             return batch
 
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            doc_ids = batch.column("doc_id").to_pylist()
-            edges = np.cumsum([0, *map(len, texts)]) // TEXT_CHUNK
-            cuts = [0, *(np.flatnonzero(np.diff(edges)) + 1).tolist(), len(texts)]
-            for at, to in zip(cuts, cuts[1:]):
-                for doc_id, ids in zip(doc_ids[at:to], encoder.encode(texts[at:to])):
-                    ids += end
-                    total = len(ids) // 4
-                    start = 0
-                    for piece, stop in enumerate(range(total % size or size, total + 1, size)):
-                        item = (doc_id, piece, start, ids[4 * start : 4 * stop])
-                        for sequence in sequences.add(item, stop - start):
-                            close(sequence)
-                        start = stop
-                if rows:
-                    yield flush()
+        for chunk in _chunks(batches):
+            texts = pc.fill_null(chunk.column("text").cast(pa.large_string()).combine_chunks(), "")
+            for doc_id, ids in zip(chunk.column("doc_id").to_pylist(), encoder.encode(texts).to_pylist()):
+                ids += end
+                total = len(ids) // 4
+                start = 0
+                for piece, stop in enumerate(range(total % size or size, total + 1, size)):
+                    item = (doc_id, piece, start, ids[4 * start : 4 * stop])
+                    for sequence in sequences.add(item, stop - start):
+                        close(sequence)
+                    start = stop
+            if rows:
+                yield flush()
         for sequence in sequences.rest():
             close(sequence, True)
         yield flush()

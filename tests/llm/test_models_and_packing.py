@@ -4,10 +4,13 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from cinesift.llm import licences, main_text, neighbours, packing, pieces, sharding, toxicity
@@ -71,6 +74,53 @@ def test_packing_is_a_round_trip(spark, vocabularies):
     assert len(sequences) <= 1.1 * sum(map(len, tokens.values())) / 64 + 1
 
 
+def test_word_ids_match_the_library(vocabularies):
+    with open(f"{vocabularies}/byte_bpe_50k.json", encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    parts = ["a", "don't", "'s", ".", "12", "½", "é", "中文", "\0", "<|endoftext|>", " ", " ", " ", "  ", *"\n\t\r\v\f\x1c\x85\xa0\u2003\u2028\u200b\u3000"]
+    rng = random.Random(5)
+    texts = ["", " ", *("".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(20000))]
+    found = encoder.encode(pa.array(texts, pa.large_string())).to_pylist()
+    assert found == [np.array(one.ids, "<u4").tobytes() for one in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(pa.array([], pa.large_string())).to_pylist() == []
+
+
+@pytest.mark.parametrize("gap", [" ", "  "])
+def test_packing_tokenizes_a_repeated_word_once(vocabularies, monkeypatch, gap):
+    seen = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **how):
+            seen.append(sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **how)
+
+    monkeypatch.setattr(packing, "Tokenizer", SimpleNamespace(from_str=lambda text: Counting(Tokenizer.from_str(text))))
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    with open(f"{vocabularies}/byte_bpe_50k.json", encoding="utf-8") as file:
+        run = packing._place(file.read(), 2, 1024, 16)
+    text = gap.join(f"w{i}" for i in range(300_000))
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [text]}) for i in range(3)]
+    rows = pa.Table.from_batches(run(iter(batches))).select(["doc_id", "piece", "ids"]).to_pylist()
+    ids = [b"".join(r["ids"] for r in sorted(rows, key=lambda r: r["piece"]) if r["doc_id"] == i) for i in range(3)]
+    assert ids[0] == ids[1] == ids[2] and sum(seen) < 1.1 * len(text)
+
+
+def test_chunks_keep_all_rows_in_order(monkeypatch):
+    monkeypatch.setattr(packing, "TEXT_CHUNK", 1000)
+    rng = random.Random(6)
+    texts = [rng.choice([None, "", "x" * rng.randrange(300), "x" * 2500]) for _ in range(400)]
+    table = pa.table({"doc_id": range(400), "text": pa.array(texts, pa.string())})
+    chunks = list(packing._chunks(iter([pa.RecordBatch.from_pylist([], table.schema), *table.to_batches(max_chunksize=7)])))
+    assert pa.concat_tables(chunks).equals(table)
+    assert all(sum(len(t or "") for t in chunk["text"].to_pylist()[:-1]) < 1000 for chunk in chunks)
+
+
 def test_open_sequences_take_the_tightest_fit_and_close_the_fullest():
     open_sequences = packing.OpenSequences(10, 2)
     assert open_sequences.add("a", 6) == []
